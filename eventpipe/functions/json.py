@@ -88,9 +88,12 @@ def is_json_null(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def value_kind(value: Column) -> Column:
-    """One of string, number, boolean, object, array, null; NULL for a missing value."""
-    first = F.substring(F.to_json(value), 1, 1)
+def value_kind(value: Column, text: Column | None = None) -> Column:
+    """One of string, number, boolean, object, array, null; NULL for a missing value.
+
+    ``text`` is ``to_json(value)`` when the caller has already computed it.
+    """
+    first = F.substring(F.to_json(value) if text is None else text, 1, 1)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
         .when(F.is_variant_null(value), F.lit("null"))
@@ -117,14 +120,15 @@ def number_text(json_number: Column) -> Column:
     )
 
 
-def value_text(value: Column, nested: bool = True) -> Column:
+def value_text(value: Column, nested: bool = True, text: Column | None = None) -> Column:
     """Text of a JSON value as stored in a table cell.
 
     A string as is; a number in shortest decimal form; ``true``/``false``; an
     object or array as compact JSON with keys sorted at every level (or NULL when
-    ``nested`` is false).  NULL for a missing or null value.
+    ``nested`` is false).  NULL for a missing or null value.  ``text`` is
+    ``to_json(value)`` when the caller has already computed it.
     """
-    text = F.to_json(value)
+    text = F.to_json(value) if text is None else text
     first = F.substring(text, 1, 1)
     nested_text = text if nested else F.lit(None).cast("string")
     return (
@@ -136,14 +140,15 @@ def value_text(value: Column, nested: bool = True) -> Column:
     )
 
 
-def epoch_timestamp(value: Column) -> Column:
+def epoch_timestamp(value: Column, text: Column | None = None) -> Column:
     """Read a JSON value as a UTC timestamp; NULL when it cannot be read.
 
     Accepts epoch seconds as a number or numeric string (fractions kept to the
     microsecond) and ``YYYY-MM-DD HH:MM:SS`` (optionally with ``T`` and ``Z``);
     the result must fall in years 1 to 9999.  Independent of the session time zone.
+    ``text`` is ``to_json(value)`` when the caller has already computed it.
     """
-    text = F.to_json(value)
+    text = F.to_json(value) if text is None else text
     first = F.substring(text, 1, 1)
     string = F.try_variant_get(value, "$", "string")
     numeric = (

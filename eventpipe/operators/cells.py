@@ -13,10 +13,11 @@ each partition before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.functions.json import is_json_null, last_field_ignoring_case, value_kind, value_text
+from eventpipe.functions.json import is_json_null, last_field_ignoring_case, value_text
+from eventpipe.functions.staging import materialize, stage
 from eventpipe.operators.decode import RECORD_ID
 
 FAMILY = "events"
@@ -24,19 +25,19 @@ NO_ROW_KEY = "no_row_key"
 CELL_KEY = ("row_key", "family", "qualifier")
 
 
-def row_key_from(fields: Column, field_name: str) -> Column:
-    """The last non-null field named ``field_name`` in any letter case, if a non-empty string."""
-    value = last_field_ignoring_case(fields, field_name)
-    text = F.try_variant_get(value, "$", "string")
-    return F.when((value_kind(value) == "string") & (text != ""), text)
-
-
 def derive_row_key(good: DataFrame, field_name: str = "uuid") -> DataFrame:
-    """Add ``row_key`` and ``reason`` (``no_row_key`` when there is none) to good records."""
-    key = row_key_from(F.col("fields"), field_name)
-    return good.withColumn("row_key", key).withColumn(
-        "reason", F.when(F.col("row_key").isNull(), F.lit(NO_ROW_KEY))
-    )
+    """Add ``row_key`` and ``reason`` (``no_row_key`` when there is none) to good records.
+
+    The key is the last non-null field named ``field_name`` in any letter case,
+    when that value is a non-empty string.
+    """
+    found = stage(good, {"_key": last_field_ignoring_case(F.col("fields"), field_name)})
+    found = stage(found, {"_key_text": F.when(
+        F.to_json(F.col("_key")).startswith('"'), F.try_variant_get(F.col("_key"), "$", "string")
+    )})
+    key = F.when(F.col("_key_text") != "", F.col("_key_text"))
+    keyed = materialize(found, {"row_key": key, "reason": F.when(key.isNull(), F.lit(NO_ROW_KEY))})
+    return keyed.drop("_key", "_key_text")
 
 
 def unpivot_cells(keyed: DataFrame, family: str = FAMILY) -> DataFrame:
@@ -49,12 +50,13 @@ def unpivot_cells(keyed: DataFrame, family: str = FAMILY) -> DataFrame:
     exploded = keyed.filter(F.col("row_key").isNotNull()).select(
         *carried, "row_key", F.explode(F.col("fields")).alias("field")
     )
-    return exploded.filter(~is_json_null(F.col("field.value"))).select(
+    present = stage(exploded.filter(~is_json_null(F.col("field.value"))), {"_json": F.to_json(F.col("field.value"))})
+    return present.select(
         *carried,
         "row_key",
         F.lit(family).alias("family"),
         F.col("field.key").alias("qualifier"),
-        value_text(F.col("field.value")).alias("value"),
+        value_text(F.col("field.value"), text=F.col("_json")).alias("value"),
     )
 
 
@@ -116,3 +118,11 @@ def user_keyed_cells(good: DataFrame, field_name: str = "UserUUID") -> DataFrame
     """A wide-column view keyed by user: each row holds the fields of the user's latest records."""
     keyed = derive_row_key(good, field_name)
     return upsert_cells(None, unpivot_cells(keyed))
+
+
+# Reference SQL for current_cell_snapshot, for DuckDB with the input tables as views.
+CURRENT_CELL_SNAPSHOT_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, version_time) AS value, max(version_time) AS version_time
+FROM cell_snapshot
+GROUP BY row_key, family, qualifier
+"""

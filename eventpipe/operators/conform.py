@@ -25,47 +25,64 @@ from pyspark.sql import functions as F
 
 from eventpipe import schemas
 from eventpipe.functions.json import epoch_timestamp, is_json_null, last_field_ignoring_case, value_text
+from eventpipe.functions.staging import materialize, stage
 
 UNKNOWN_FIELD = "unknown_field"
 BAD_TYPE = "bad_type"
 
 
-def _convert(value: Column, kind: str) -> Column:
+def _convert(value: Column, text: Column, kind: str) -> Column:
     kind = kind.upper()
     if kind == "STRING":
-        return value_text(value, nested=False)
+        return value_text(value, nested=False, text=text)
     if kind == "TIMESTAMP":
-        return epoch_timestamp(value)
+        return epoch_timestamp(value, text)
     if kind == "INTEGER":
-        text = value_text(value, nested=False)
-        return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+        whole = value_text(value, nested=False, text=text)
+        return F.when(whole.rlike(r"^-?[0-9]+$"), whole.try_cast("bigint"))
     raise ValueError(f"unsupported column type {kind}")
 
 
-def conform_fields(fields: Column, types: dict[str, str]) -> tuple[dict[str, Column], Column]:
-    """Typed column values and a rejection reason for a record's fields."""
+def conform(records: DataFrame, types: dict[str, str], fields: str = "fields") -> DataFrame:
+    """Add one typed column per entry of ``types`` and ``reason`` (NULL when the row fits).
+
+    Each step is its own projection, so a field's value and its JSON text are
+    computed once however many rules read them; the result is materialized so
+    that filters on ``reason`` do not re-derive it.
+    """
+    slots = {name: f"_v{i}" for i, name in enumerate(types)}
+    texts = {name: f"_t{i}" for i, name in enumerate(types)}
     lowered = [name.lower() for name in types]
-    unknown = F.exists(fields, lambda f: ~is_json_null(f["value"]) & ~F.lower(f["key"]).isin(lowered))
-    values: dict[str, Column] = {}
-    bad: list[Column] = []
-    for name, kind in types.items():
-        raw = last_field_ignoring_case(fields, name)
-        converted = _convert(raw, kind)
-        values[name] = converted
-        bad.append(raw.isNotNull() & converted.isNull())
-    reason = F.when(unknown, F.lit(UNKNOWN_FIELD)).when(reduce(lambda a, b: a | b, bad), F.lit(BAD_TYPE))
-    return values, reason
+    found = stage(
+        records,
+        {
+            **{slots[n]: last_field_ignoring_case(F.col(fields), n) for n in types},
+            "_unknown": F.exists(
+                F.col(fields), lambda f: ~is_json_null(f["value"]) & ~F.lower(f["key"]).isin(lowered)
+            ),
+        },
+    )
+    found = stage(found, {texts[n]: F.to_json(F.col(slots[n])) for n in types})
+    converted = stage(found, {f"_c_{n}": _convert(F.col(slots[n]), F.col(texts[n]), k) for n, k in types.items()})
+    bad = reduce(lambda a, b: a | b, [F.col(slots[n]).isNotNull() & F.col(f"_c_{n}").isNull() for n in types])
+    reason = F.when(F.col("_unknown"), F.lit(UNKNOWN_FIELD)).when(bad, F.lit(BAD_TYPE))
+    checked = stage(converted, {"_reason": reason})
+    out = {n: F.when(F.col("_reason").isNull(), F.col(f"_c_{n}")) for n in types}
+    temporary = [*slots.values(), *texts.values(), "_unknown", *[f"_c_{n}" for n in types], "_reason"]
+    kept = [c for c in records.columns if c not in types and c != "reason"]
+    result = materialize(checked, {**out, "reason": F.col("_reason")})
+    return result.select(*[F.col(f"`{c}`") for c in kept], *[F.col(f"`{n}`") for n in types], "reason").drop(
+        *[c for c in temporary if c in result.columns]
+    )
 
 
 def conform_raw_rows(good: DataFrame) -> DataFrame:
-    """Add the five raw columns and ``reason`` (NULL for an accepted row) to good records."""
-    values, reason = conform_fields(F.col("fields"), schemas.RAW_TYPES)
-    with_reason = good.withColumn("reason", reason)
-    return with_reason.select(
-        *[c for c in good.columns if c not in schemas.RAW_COLUMNS and c != "reason"],
-        *[F.when(F.col("reason").isNull(), values[name]).alias(name) for name in schemas.RAW_COLUMNS],
-        "reason",
-    )
+    """Add the five raw columns and ``reason`` (NULL for an accepted row) to good records.
+
+    The record's routing ``event`` column is replaced by the raw ``event``
+    column, which only a payload field named ``event`` fills.
+    """
+    return conform(good.drop("event"), schemas.RAW_TYPES)
 
 
 def client_timestamp(fields: Column) -> Column:

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.functions.json import exact_field, field_keys, parse_object, resolve_fields, value_kind
+from eventpipe.functions.json import exact_field, field_keys, parse_object, resolve_fields
+from eventpipe.functions.staging import materialize, stage
 
 MALFORMED_JSON = "malformed_json"
 MISSING_NAME = "missing_name"
@@ -30,27 +31,35 @@ RECORD_ID = ("origin", "source_id", "line_number")
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Add ``fields``, the decoded object, or NULL when the payload is malformed."""
-    return records.withColumn("fields", resolve_fields(parse_object(F.col("payload"))))
+    """Add ``fields``, the decoded object, or NULL when the payload is malformed.
+
+    The parse is materialized, so filters on anything derived from it never
+    parse a payload a second time (or, below a deduplication, once per copy).
+    """
+    parsed = materialize(records, {"_parsed": parse_object(F.col("payload"))})
+    return materialize(parsed, {"fields": resolve_fields(F.col("_parsed"))}).drop("_parsed")
 
 
 def name_check(records: DataFrame) -> DataFrame:
     """Add ``reason`` and ``event`` to decoded records from their top-level ``Name``."""
-    name = exact_field(F.col("fields"), NAME_KEY)
-    kind = value_kind(name)
+    named = stage(records, {"_name": exact_field(F.col("fields"), NAME_KEY)})
+    named = stage(named, {"_name_json": F.to_json(F.col("_name"))})
     reason = (
         F.when(F.col("fields").isNull(), F.lit(MALFORMED_JSON))
-        .when(name.isNull(), F.lit(MISSING_NAME))
-        .when(kind != "string", F.lit(INVALID_NAME))
+        .when(F.col("_name").isNull(), F.lit(MISSING_NAME))
+        .when(~F.col("_name_json").startswith('"'), F.lit(INVALID_NAME))
+    )
+    checked = stage(named, {"reason": reason})
+    event = F.when(F.col("reason").isNull(), F.try_variant_get(F.col("_name"), "$", "string"))
+    route = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad"))
+    return materialize(checked, {"event": event, "route": route, "reason": F.col("reason")}).drop(
+        "_name", "_name_json"
     )
-    event = F.when(reason.isNull(), F.try_variant_get(name, "$", "string"))
-    return records.withColumn("reason", reason).withColumn("event", event)
 
 
 def route_records(records: DataFrame) -> DataFrame:
     """Decode and classify every record as good or bad, with the reason."""
-    checked = name_check(decode(records))
-    return checked.withColumn("route", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")))
+    return name_check(decode(records))
 
 
 def good_records(routed: DataFrame) -> DataFrame:

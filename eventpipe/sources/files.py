@@ -15,6 +15,7 @@ import gzip
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from eventpipe.sources.notifications import DEFAULT_SCHEME, missing_objects_guard, object_uri
 
@@ -25,7 +26,7 @@ FINAL_LINE_END = "(\r\n|\r|\n)\\z"
 BYTE_ORDER_MARK = "^\ufeff"
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def decompress(names: pd.Series, data: pd.Series) -> pd.Series:
     """Decompress object bytes by name: ``.gz`` with gzip, ``.bz2`` with bzip2."""
 

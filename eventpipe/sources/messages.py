@@ -52,3 +52,12 @@ def deduplicate_message_stream(stream: DataFrame, redelivery_horizon: str = "1 d
         .dropDuplicatesWithinWatermark(["message_id"])
         .withColumn("origin", F.lit("live"))
     )
+
+
+# Reference SQL for read_messages, for DuckDB with the input tables as views.
+READ_MESSAGES_SQL = """
+SELECT message_id, any_value(publish_time) AS publish_time, min(received_time) AS received_time,
+       'live' AS origin, any_value(payload) AS payload
+FROM messages
+GROUP BY message_id
+"""

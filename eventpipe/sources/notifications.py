@@ -82,3 +82,30 @@ def missing_objects_guard(notifications: DataFrame, uploads: DataFrame) -> DataF
     objects = uploads.select("bucket", "object_name", "generation")
     missing = notifications.join(objects, ["bucket", "object_name", "generation"], "left_anti")
     return missing.select(_missing_object_error(missing).alias("error"))
+
+
+# Reference SQL for the notification readers, for DuckDB with the input tables as views.
+READ_NOTIFICATIONS_SQL = """
+SELECT DISTINCT message_id AS notification_id, publish_time,
+       attributes['bucketId'] AS bucket, attributes['objectId'] AS object_name,
+       try_cast(attributes['objectGeneration'] AS BIGINT) AS generation,
+       attributes['eventType'] AS event_type
+FROM notifications
+"""
+
+NOTIFICATION_URI_SQL = """
+SELECT DISTINCT message_id AS notification_id,
+       'gs://' || attributes['bucketId'] || '/' || attributes['objectId'] AS uri
+FROM notifications
+"""
+
+MATCH_FILES_SQL = """
+WITH n AS (
+  SELECT DISTINCT message_id AS notification_id, attributes['bucketId'] AS bucket,
+         attributes['objectId'] AS object_name,
+         try_cast(attributes['objectGeneration'] AS BIGINT) AS generation
+  FROM notifications)
+SELECT n.notification_id, 'gs://' || n.bucket || '/' || n.object_name AS object_uri, n.generation, u.size
+FROM n JOIN uploads u
+  ON u.bucket = n.bucket AND u.object_name = n.object_name AND u.generation = n.generation
+"""
