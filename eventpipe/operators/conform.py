@@ -85,9 +85,12 @@ def conform_raw_rows(good: DataFrame) -> DataFrame:
     return conform(good.drop("event"), schemas.RAW_TYPES)
 
 
-def client_timestamp(fields: Column) -> Column:
-    """The record's own ``Timestamp`` field read as the raw table reads it; NULL when unreadable."""
-    return epoch_timestamp(last_field_ignoring_case(fields, "Timestamp"))
+def with_client_time(records: DataFrame, column: str = "client_time") -> DataFrame:
+    """Add the record's own ``Timestamp`` field read as the raw table reads it; NULL when unreadable."""
+    found = stage(records, {"_ts_value": last_field_ignoring_case(F.col("fields"), "Timestamp")})
+    found = stage(found, {"_ts_json": F.to_json(F.col("_ts_value"))})
+    timed = materialize(found, {column: epoch_timestamp(F.col("_ts_value"), F.col("_ts_json"))})
+    return timed.drop("_ts_value", "_ts_json")
 
 
 def conform_rollup_rows(rollups: DataFrame) -> DataFrame:

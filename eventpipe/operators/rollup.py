@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventpipe.functions.time import window_end, window_label_from_start, window_start, window_start_micros
-from eventpipe.operators.conform import client_timestamp
+from eventpipe.operators.conform import with_client_time
 from eventpipe.operators.decode import RECORD_ID
 
 
@@ -58,7 +58,7 @@ def daily_rollups(good: DataFrame) -> DataFrame:
 
 def client_time_rollups(good: DataFrame, size: int | str = "1 minute") -> DataFrame:
     """Count per event and window of the record's own ``Timestamp`` field instead of publish time."""
-    return count_per_window(good, size, client_timestamp(F.col("fields")))
+    return count_per_window(with_client_time(good), size, F.col("client_time"))
 
 
 def event_name_totals(good: DataFrame) -> DataFrame:

@@ -166,14 +166,27 @@ def write_rollup_rows(rollups: DataFrame, tables: IngestTables, writer: str, bat
     append_batch(accepted, tables.rollup, writer, batch_id)
 
 
-def stage_routed(spark: SparkSession, records: DataFrame, tables: IngestTables, run_id: int) -> DataFrame:
-    """Decode and route records once into a work table; return the table's rows."""
+def stage_routed(
+    spark: SparkSession,
+    records: DataFrame,
+    tables: IngestTables,
+    run_id: int,
+    writer: str = "ingest",
+    report: bool = False,
+):
+    """Decode and route records once into a work table; return that batch's rows.
+
+    Only bad records keep their payload (dead letters need it); good ones carry
+    the decoded fields.  With ``report``, also return whether this call wrote
+    the batch (False when it was already staged).
+    """
     routed = route_records(records).withColumn(
         "payload", F.when(F.col("route") == "bad", F.col("payload"))
     )
     work = tables.work + "/routed"
-    append_batch(routed.select(*schemas.struct(ROUTED).fieldNames()), work, "ingest", run_id)
-    return read_batch(spark, work, ROUTED, "ingest", run_id)
+    wrote = append_batch(routed.select(*schemas.struct(ROUTED).fieldNames()), work, writer, run_id)
+    staged = read_batch(spark, work, ROUTED, writer, run_id)
+    return (staged, wrote) if report else staged
 
 
 def current_cells(spark: SparkSession, tables: IngestTables) -> DataFrame:
