@@ -168,24 +168,24 @@ def wrap_bad_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return letter_ops.wrap_bad_payload(bad).select(*RECORD_ID, "reason", "data")
 
 
-def dead_letters(routed_records: DataFrame, window: str = "1 minute") -> DataFrame:
-    """Every failure of every stage for routed records, in the dead-letter layout with record ids."""
-    good_rows = decode_ops.good_records(routed_records)
-    _, raw_rejects = ingest_plan.raw_branch(good_rows)
-    keyed = cell_ops.derive_row_key(good_rows)
-    rollups = rollup_ops.count_per_window(rollup_ops.assign_event_time(good_rows), window)
+def dead_letters(records_in: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Every failure of every stage for records, in the dead-letter layout with record ids.
+
+    Record failures (decode, raw, cells) come from one pass over the records;
+    rollup failures from the per-window counts.
+    """
+    checked = ingest_plan.check_records(records_in)
+    rollups = rollup_ops.count_per_window(rollup_ops.assign_event_time(decode_ops.good_records(checked)), window)
     return letter_ops.to_dead_letter(
         [
-            letter_ops.decode_dead_letters(decode_ops.bad_records(routed_records)),
-            letter_ops.record_dead_letters(raw_rejects, letter_ops.RAW),
+            letter_ops.record_dead_letters_once(checked),
             letter_ops.rollup_dead_letters(conform_ops.conform_rollup_rows(rollups)),
-            letter_ops.record_dead_letters(keyed.filter(F.col("row_key").isNull()), letter_ops.CELLS),
         ]
     )
 
 
 def to_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dead_letters(routed(spark, tables_dir))
+    return dead_letters(records(spark, tables_dir))
 
 
 def merge_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,36 @@ def rollup_dead_letters(rejected_rollups: DataFrame, clock: Column | None = None
     return _letters(failed, ROLLUP, data, clock if clock is not None else F.current_timestamp())
 
 
+def record_dead_letters_once(checked: DataFrame, clock: Column | None = None) -> DataFrame:
+    """All dead letters of checked records in one pass: decode, raw and cells failures.
+
+    ``checked`` carries ``route``, ``route_reason``, ``raw_reason``, ``row_key``,
+    ``fields`` and ``payload`` (see ``eventpipe.plans.ingest.check_records``).
+    Each record yields zero, one or two letters through a single ``explode``,
+    so the input is read and decoded once rather than once per stage.
+    """
+    clock = clock if clock is not None else F.current_timestamp()
+    letter = "struct<stage:string,reason:string,data:string>"
+    none = F.array().cast(f"array<{letter}>")
+
+    def one(stage: str, reason: Column, data: Column) -> Column:
+        return F.array(F.struct(F.lit(stage).alias("stage"), reason.alias("reason"), data.alias("data")))
+
+    good = F.col("route") == "good"
+    letters = F.when(~good, one(DECODE, F.col("route_reason"), wrap_payload(F.col("payload")))).otherwise(
+        F.concat(
+            F.when(F.col("raw_reason").isNotNull(), one(RAW, F.col("raw_reason"), record_json(F.col("fields"))))
+            .otherwise(none),
+            F.when(F.col("row_key").isNull(), one(CELLS, F.lit("no_row_key"), record_json(F.col("fields"))))
+            .otherwise(none),
+        )
+    )
+    exploded = checked.select(*RECORD_ID, F.explode(letters).alias("letter"))
+    return exploded.select(
+        *RECORD_ID, "letter.stage", "letter.reason", "letter.data", clock.alias("timestamp")
+    )
+
+
 def to_dead_letter(parts: list[DataFrame]) -> DataFrame:
     """Union dead letters from several stages into the dead-letter layout."""
     return reduce(lambda a, b: a.unionByName(b), [p.select(*COLUMNS) for p in parts])

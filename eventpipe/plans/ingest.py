@@ -25,14 +25,8 @@ from pyspark.sql import functions as F
 from eventpipe import schemas
 from eventpipe.operators.cells import derive_row_key, unpivot_cells
 from eventpipe.operators.conform import conform_raw_rows, conform_rollup_rows
-from eventpipe.operators.deadletter import (
-    CELLS,
-    RAW,
-    decode_dead_letters,
-    record_dead_letters,
-    rollup_dead_letters,
-)
-from eventpipe.operators.decode import RECORD_ID, bad_records, good_records, route_records
+from eventpipe.operators.deadletter import record_dead_letters_once, rollup_dead_letters
+from eventpipe.operators.decode import RECORD_ID, good_records, route_records
 from eventpipe.operators.rollup import count_per_window
 from eventpipe.plans.tables import append_batch, ensure_table, read_batch, read_table
 from eventpipe.sources.files import load_uploaded_files
@@ -40,9 +34,12 @@ from eventpipe.sources.merge import file_records, merge_sources
 from eventpipe.sources.messages import read_messages
 from eventpipe.sources.notifications import read_notifications
 
-ROUTED = (
+# Decoded, routed and checked records, as staged between the decode and the branches.
+CHECKED = (
     "origin STRING, source_id BIGINT, line_number INT, publish_time TIMESTAMP, payload STRING, "
-    "fields ARRAY<STRUCT<key: STRING, value: VARIANT>>, route STRING, reason STRING, event STRING"
+    "fields ARRAY<STRUCT<key: STRING, value: VARIANT>>, route STRING, route_reason STRING, event STRING, "
+    "raw_event STRING, Name STRING, UUID STRING, UserUUID STRING, Timestamp TIMESTAMP, raw_reason STRING, "
+    "row_key STRING"
 )
 
 
@@ -137,23 +134,37 @@ def raw_branch(good: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, conformed.filter(F.col("reason").isNotNull())
 
 
-def fan_out(routed: DataFrame, tables: IngestTables, writer: str, batch_id: int, clock: Column | None = None) -> None:
-    """Write the raw rows, cells and dead letters of routed records as one batch per table.
+def check_records(records: DataFrame) -> DataFrame:
+    """Decode, route, fit to the raw schema and derive the row key, in one pass per record.
 
-    ``routed`` should be persisted or read from a table: it is scanned once per
-    branch.  A record rejected by one branch still reaches the others.
+    Adds ``fields``, ``route``, ``route_reason``, ``event`` (the Name), the raw
+    columns (``raw_event`` for the raw ``event``), ``raw_reason`` and
+    ``row_key``.  Raw and key checks only mean something for good records.
     """
-    clock = clock if clock is not None else F.current_timestamp()
-    good = good_records(routed)
-    accepted, rejected = raw_branch(good)
-    keyed = derive_row_key(good)
-    letters = (
-        decode_dead_letters(bad_records(routed), clock)
-        .unionByName(record_dead_letters(rejected, RAW, clock))
-        .unionByName(record_dead_letters(keyed.filter(F.col("row_key").isNull()), CELLS, clock))
+    routed = route_records(records).withColumnsRenamed({"reason": "route_reason", "event": "route_event"})
+    conformed = conform_raw_rows(routed).withColumnsRenamed({"reason": "raw_reason", "event": "raw_event"})
+    keyed = derive_row_key(conformed).drop("reason")
+    return keyed.withColumnRenamed("route_event", "event")
+
+
+def accepted_raw_rows(checked: DataFrame) -> DataFrame:
+    accepted = checked.filter((F.col("route") == "good") & F.col("raw_reason").isNull())
+    return accepted.select(
+        F.col("raw_event").alias("event"), *[F.col(f"`{c}`") for c in schemas.RAW_COLUMNS if c != "event"]
     )
+
+
+def fan_out(checked: DataFrame, tables: IngestTables, writer: str, batch_id: int, clock: Column | None = None) -> None:
+    """Write the raw rows, cell versions and dead letters of checked records, one batch per table.
+
+    ``checked`` (from :func:`check_records`) should be read from a table or
+    persisted: each branch is a filter and projection over it.  A record
+    rejected by one branch still reaches the others.
+    """
+    letters = record_dead_letters_once(checked, clock)
     append_batch(letters.select(*schemas.struct(schemas.DEAD_LETTERS).fieldNames()), tables.dead_letters, writer, batch_id)
-    append_batch(accepted, tables.raw, writer, batch_id)
+    append_batch(accepted_raw_rows(checked), tables.raw, writer, batch_id)
+    keyed = checked.filter((F.col("route") == "good") & F.col("row_key").isNotNull())
     append_batch(new_cell_versions(keyed), tables.cells, writer, batch_id)
 
 
@@ -166,7 +177,7 @@ def write_rollup_rows(rollups: DataFrame, tables: IngestTables, writer: str, bat
     append_batch(accepted, tables.rollup, writer, batch_id)
 
 
-def stage_routed(
+def stage_checked(
     spark: SparkSession,
     records: DataFrame,
     tables: IngestTables,
@@ -174,18 +185,16 @@ def stage_routed(
     writer: str = "ingest",
     report: bool = False,
 ):
-    """Decode and route records once into a work table; return that batch's rows.
+    """Check records once (:func:`check_records`) into a work table; return that batch's rows.
 
     Only bad records keep their payload (dead letters need it); good ones carry
     the decoded fields.  With ``report``, also return whether this call wrote
     the batch (False when it was already staged).
     """
-    routed = route_records(records).withColumn(
-        "payload", F.when(F.col("route") == "bad", F.col("payload"))
-    )
-    work = tables.work + "/routed"
-    wrote = append_batch(routed.select(*schemas.struct(ROUTED).fieldNames()), work, writer, run_id)
-    staged = read_batch(spark, work, ROUTED, writer, run_id)
+    checked = check_records(records).withColumn("payload", F.when(F.col("route") == "bad", F.col("payload")))
+    work = tables.work + "/checked"
+    wrote = append_batch(checked.select(*schemas.struct(CHECKED).fieldNames()), work, writer, run_id)
+    staged = read_batch(spark, work, CHECKED, writer, run_id)
     return (staged, wrote) if report else staged
 
 
@@ -243,10 +252,10 @@ def ingest_events(
     land_files(notifications, uploads, tables, "ingest", run_id)
     landed = read_batch(spark, tables.landing, schemas.LANDING, "ingest", run_id)
     records = merge_sources(read_messages(messages), landed)
-    routed = stage_routed(spark, records, tables, run_id)
-    fan_out(routed, tables, "ingest", run_id)
-    write_rollup_rows(count_per_window(good_records(routed).withColumn("event_time", F.col("publish_time")), window),
-                      tables, "ingest", run_id)
+    checked = stage_checked(spark, records, tables, run_id)
+    fan_out(checked, tables, "ingest", run_id)
+    good = good_records(checked).withColumn("event_time", F.col("publish_time"))
+    write_rollup_rows(count_per_window(good, window), tables, "ingest", run_id)
     return output_counts(spark, tables)
 
 

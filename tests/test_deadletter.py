@@ -34,7 +34,7 @@ def test_every_stage_and_reason(spark):
         '{"Name":"a","UUID":"u","Timestamp":1}',
         '{"Name":"a","Name":"b","more":1}',
     ]
-    letters = dead_letters(route_records(make_records(spark, payloads))).cache()
+    letters = dead_letters(make_records(spark, payloads)).cache()
     counts = {(r["stage"], r["reason"]): r["row_count"] for r in merge_dead_letters(letters).collect()}
     assert counts == {
         ("decode", "malformed_json"): 1,

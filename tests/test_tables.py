@@ -51,7 +51,7 @@ def test_ingest_twice_with_same_run_adds_nothing(spark, scratch):
     assert first == again
     assert first == {
         ("raw", None, None, 1),
-        ("cells", None, None, 4),
+        ("cells", None, None, 3),
         ("wide_rows", None, None, 1),
         ("rollup", None, None, 2),
         ("dead_letters", "decode", "malformed_json", 1),
