@@ -129,6 +129,14 @@ def client_time_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup_ops.client_time_rollups(good(spark, tables_dir))
 
 
+def user_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollup_ops.user_event_totals(good(spark, tables_dir))
+
+
+def late_delivery_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollup_ops.late_deliveries(read_input(spark, tables_dir, "messages"), "2 minutes", "1 minute")
+
+
 # Wide-column table.
 
 def derive_row_key(spark: SparkSession, tables_dir: str) -> DataFrame:

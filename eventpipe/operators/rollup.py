@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventpipe.functions.time import window_end, window_label_from_start, window_start, window_start_micros
+from eventpipe.functions.time import (
+    window_end,
+    window_label_from_start,
+    window_seconds,
+    window_start,
+    window_start_micros,
+)
+from eventpipe.operators.cells import derive_row_key
 from eventpipe.operators.conform import with_client_time
 from eventpipe.operators.decode import RECORD_ID
 
@@ -69,3 +76,50 @@ def event_name_totals(good: DataFrame) -> DataFrame:
 def window_rows(good: DataFrame, size: int | str = "1 minute") -> DataFrame:
     """Per good record: its id and window bounds."""
     return tumbling_windows(good, size).select(*RECORD_ID, "window_start", "window_end")
+
+
+def user_event_totals(good: DataFrame, field_name: str = "UserUUID") -> DataFrame:
+    """Good records per user and event name: ``user, event, total``.
+
+    The user is the record's last non-null field named ``field_name`` in any
+    letter case, when that is a non-empty string; other records count under a
+    NULL user, so totals still sum to the good records.  The aggregate combines
+    partial counts on each partition first, so one very busy user costs one row
+    per partition in the shuffle.
+    """
+    users = derive_row_key(good, field_name).select(F.col("row_key").alias("user"), "event")
+    return users.groupBy("user", "event").agg(F.count(F.lit(1)).alias("total"))
+
+
+def late_deliveries(messages: DataFrame, delay: int | str = "2 minutes", size: int | str = "1 minute") -> DataFrame:
+    """Per window of publish time: deliveries, and deliveries received more than ``delay`` after publishing.
+
+    ``messages`` is the delivery log (every delivery counts).  With ``delay``
+    set to a streaming rollup's watermark delay, the late count shows how much
+    traffic arrives behind the watermark.
+    """
+    delay_micros = window_seconds(delay) * 1_000_000
+    lag = F.unix_micros("received_time") - F.unix_micros("publish_time")
+    keyed = messages.select(
+        window_start_micros(F.col("publish_time"), size).alias("window_start_us"),
+        (lag > F.lit(delay_micros)).cast("int").alias("late"),
+    ).filter(F.col("window_start_us").isNotNull())
+    counted = keyed.groupBy("window_start_us").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum("late").alias("late_deliveries")
+    )
+    return counted.select(
+        F.timestamp_micros("window_start_us").alias("window_start"),
+        "deliveries",
+        F.col("late_deliveries").cast("bigint").alias("late_deliveries"),
+    )
+
+
+# Reference SQL for late_delivery_minutes (two-minute delay), for DuckDB with the input tables as views.
+LATE_DELIVERY_MINUTES_SQL = """
+SELECT time_bucket(INTERVAL 1 MINUTE, publish_time) AS window_start,
+       count(*) AS deliveries,
+       count(*) FILTER (WHERE epoch_us(received_time) - epoch_us(publish_time) > 120000000) AS late_deliveries
+FROM messages
+WHERE publish_time IS NOT NULL
+GROUP BY ALL
+"""
