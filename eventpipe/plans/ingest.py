@@ -111,9 +111,20 @@ def land_files(notifications: DataFrame, uploads: DataFrame, tables: IngestTable
     return append_batch(landed.select(*schemas.struct(schemas.LANDING).fieldNames()), tables.landing, writer, batch_id)
 
 
-def new_cell_versions(keyed: DataFrame) -> DataFrame:
-    """Cells of keyed records, reduced to one version per cell before they are appended."""
-    cells = unpivot_cells(keyed)
+def new_cell_versions(keyed: DataFrame, reduce: bool = False) -> DataFrame:
+    """Cells of keyed records as cell-log rows (tier 1).
+
+    The log is reduced to current values when it is read, so by default a
+    batch appends its cell versions as they are: a projection, no shuffle.
+    With ``reduce``, a batch keeps only its latest version of each cell first,
+    which pays a shuffle to shrink the log when many records in one batch
+    rewrite the same cells (user-keyed tables, say).
+    """
+    cells = unpivot_cells(keyed).select(
+        "row_key", "family", "qualifier", "value", F.lit(1).alias("tier"), "publish_time", "source_id"
+    )
+    if not reduce:
+        return cells
     rank = F.struct("publish_time", "source_id", "value")
     latest = cells.groupBy("row_key", "family", "qualifier").agg(F.max_by(rank, rank).alias("v"))
     return latest.select(
@@ -209,9 +220,10 @@ def output_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Rows per output after a run: raw, cells, wide_rows, rollup, and dead letters per stage and reason."""
     null = F.lit(None).cast("string")
     raw = read_table(spark, tables.raw, schemas.RAW).agg(F.count(F.lit(1)).alias("row_count"))
-    cells = current_cells(spark, tables)
-    cell_count = cells.agg(F.count(F.lit(1)).alias("row_count"))
-    wide = cells.agg(F.countDistinct("row_key").alias("row_count"))
+    per_row = current_cells(spark, tables).groupBy("row_key").agg(F.count(F.lit(1)).alias("n"))
+    sizes = per_row.agg(F.sum("n").alias("cells"), F.count(F.lit(1)).alias("rows"))
+    cell_count = sizes.select(F.coalesce(F.col("cells"), F.lit(0)).alias("row_count"))
+    wide = sizes.select(F.col("rows").alias("row_count"))
     rollup = read_table(spark, tables.rollup, schemas.ROLLUP).agg(F.count(F.lit(1)).alias("row_count"))
     letters = read_table(spark, tables.dead_letters, schemas.DEAD_LETTERS).groupBy("stage", "reason").agg(
         F.count(F.lit(1)).alias("row_count")

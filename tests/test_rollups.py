@@ -79,3 +79,32 @@ def test_records_without_time_fall_in_no_window(spark):
     rows = [("live", 1, None, None, '{"Name":"a"}'), ("live", 2, None, at("2024-01-01 00:00:00"), '{"Name":"a"}')]
     good = assign_event_time(good_records(route_records(spark.createDataFrame(rows, SCHEMA))))
     assert rollup_set(minute_rollups(good)) == {("a", 1, naive(at("2024-01-01 00:00:59")))}
+
+
+def test_user_event_totals(spark):
+    from eventpipe.operators.rollup import user_event_totals
+
+    rows = [
+        ("live", 1, None, at("2024-01-01 00:00:00"), '{"Name":"a","UserUUID":"u1"}'),
+        ("live", 2, None, at("2024-01-01 00:00:00"), '{"Name":"a","userUUID":"u1"}'),
+        ("live", 3, None, at("2024-01-01 00:00:00"), '{"Name":"b","UserUUID":"u1"}'),
+        ("live", 4, None, at("2024-01-01 00:00:00"), '{"Name":"a","UserUUID":7}'),
+        ("live", 5, None, at("2024-01-01 00:00:00"), '{"Name":"a"}'),
+    ]
+    good = good_records(route_records(spark.createDataFrame(rows, SCHEMA)))
+    got = {(r["user"], r["event"]): r["total"] for r in user_event_totals(good).collect()}
+    assert got == {("u1", "a"): 2, ("u1", "b"): 1, (None, "a"): 2}
+
+
+def test_late_deliveries(spark):
+    from eventpipe.operators.rollup import late_deliveries
+
+    rows = [
+        (1, at("2024-01-01 00:00:10"), at("2024-01-01 00:00:11"), "{}"),
+        (1, at("2024-01-01 00:00:10"), at("2024-01-01 00:05:00"), "{}"),
+        (2, at("2024-01-01 00:00:50"), at("2024-01-01 00:02:51"), "{}"),
+        (3, at("2024-01-01 00:01:00"), at("2024-01-01 00:01:00"), "{}"),
+    ]
+    messages = spark.createDataFrame(rows, "message_id BIGINT, publish_time TIMESTAMP, received_time TIMESTAMP, payload STRING")
+    got = {(r["window_start"], r["deliveries"], r["late_deliveries"]) for r in late_deliveries(messages).collect()}
+    assert got == {(naive(at("2024-01-01 00:00:00")), 3, 2), (naive(at("2024-01-01 00:01:00")), 1, 0)}
