@@ -120,7 +120,7 @@ def user_keyed_cells(good: DataFrame, field_name: str = "UserUUID") -> DataFrame
     return upsert_cells(None, unpivot_cells(keyed))
 
 
-# Reference SQL for current_cell_snapshot, for DuckDB with the input tables as views.
+# The same result as current_cell_snapshot in DuckDB SQL over the input tables, for tests.
 CURRENT_CELL_SNAPSHOT_SQL = """
 SELECT row_key, family, qualifier, arg_max(value, version_time) AS value, max(version_time) AS version_time
 FROM cell_snapshot

@@ -114,7 +114,7 @@ def late_deliveries(messages: DataFrame, delay: int | str = "2 minutes", size: i
     )
 
 
-# Reference SQL for late_delivery_minutes (two-minute delay), for DuckDB with the input tables as views.
+# The same result as late_delivery_minutes (two-minute delay) in DuckDB SQL over the input tables, for tests.
 LATE_DELIVERY_MINUTES_SQL = """
 SELECT time_bucket(INTERVAL 1 MINUTE, publish_time) AS window_start,
        count(*) AS deliveries,

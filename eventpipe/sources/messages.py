@@ -54,7 +54,7 @@ def deduplicate_message_stream(stream: DataFrame, redelivery_horizon: str = "1 d
     )
 
 
-# Reference SQL for read_messages, for DuckDB with the input tables as views.
+# The same result as read_messages in DuckDB SQL over the input tables, for tests.
 READ_MESSAGES_SQL = """
 SELECT message_id, any_value(publish_time) AS publish_time, min(received_time) AS received_time,
        'live' AS origin, any_value(payload) AS payload

@@ -84,7 +84,7 @@ def missing_objects_guard(notifications: DataFrame, uploads: DataFrame) -> DataF
     return missing.select(_missing_object_error(missing).alias("error"))
 
 
-# Reference SQL for the notification readers, for DuckDB with the input tables as views.
+# The same results as the notification readers in DuckDB SQL over the input tables, for tests.
 READ_NOTIFICATIONS_SQL = """
 SELECT DISTINCT message_id AS notification_id, publish_time,
        attributes['bucketId'] AS bucket, attributes['objectId'] AS object_name,
