@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from eventpipe.plans.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from eventpipe.sources.notifications import DEFAULT_SCHEME, missing_objects_guard, object_uri
 
 COMPRESSED_NAME = r"\.(gz|bz2)$"
@@ -72,18 +73,24 @@ def read_file_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
-def load_uploaded_files(notifications: DataFrame, uploads: DataFrame, scheme: str = DEFAULT_SCHEME) -> DataFrame:
+def load_uploaded_files(
+    notifications: DataFrame,
+    uploads: DataFrame,
+    scheme: str = DEFAULT_SCHEME,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """Land every line of each notified object version as a message with the notification's time.
 
     ``notifications`` is the output of ``read_notifications``.  Every distinct
     notification reads its object, so an object named twice is read twice.  The
-    join key is the object version (bucket, name, generation); the notification
-    side is small per object and is broadcast by Spark's size-checked join
-    selection when it fits, otherwise both sides shuffle on the key.  A
+    join key is the object version (bucket, name, generation).  The object
+    bytes are the large side and should never be shuffled, so the notification
+    side (a few scalars per object) is broadcast when it has at most
+    ``max_broadcast_rows`` rows; beyond that both sides shuffle on the key.  A
     notification whose object is missing makes the query fail.
     """
     keys = ["bucket", "object_name", "generation"]
-    notes = notifications.select("notification_id", "publish_time", *keys)
+    notes = broadcast_if_small(notifications.select("notification_id", "publish_time", *keys), max_broadcast_rows)
     objects = uploads.select(*keys, "data")
     joined = object_text(objects.join(notes, keys, "inner"))
     lines = joined.select(
