@@ -47,7 +47,9 @@ def object_text(uploads: DataFrame) -> DataFrame:
     plain = uploads.filter(~compressed)
     packed = uploads.filter(compressed).withColumn("data", decompress(F.col("object_name"), F.col("data")))
     decoded = plain.unionByName(packed)
-    return decoded.withColumn("text", F.regexp_replace(F.decode(F.col("data"), "UTF-8"), BYTE_ORDER_MARK, ""))
+    # A cast reads the bytes as UTF-8 without failing on a malformed sequence,
+    # where decode() would stop the whole job on one bad byte.
+    return decoded.withColumn("text", F.regexp_replace(F.col("data").cast("string"), BYTE_ORDER_MARK, ""))
 
 
 def split_lines(text: Column) -> Column:

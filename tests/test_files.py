@@ -41,6 +41,8 @@ def uploads(spark):
         upload("dir/manual upload é.json", b"s1\ns2"),
         upload("dir/_partial.jsonl", b"p1"),
         upload("mixed.txt", b"v2", generation=2),
+        # Made up for the test: a Latin-1 byte that is not valid UTF-8.
+        upload("latin1.txt", b"ok\ncaf\xe9\n"),
     ]
     return spark.createDataFrame(rows, UPLOADS)
 
@@ -64,6 +66,7 @@ def test_read_file_lines(uploads):
     assert got[("dir/manual upload é.json", 1)] == ["s1", "s2"]
     assert got[("dir/_partial.jsonl", 1)] == ["p1"]
     assert ("empty.jsonl", 1) not in got and ("empty.bz2", 1) not in got
+    assert got[("latin1.txt", 1)][0] == "ok" and len(got[("latin1.txt", 1)]) == 2
 
 
 def test_each_notification_reads_its_version(spark, uploads):
