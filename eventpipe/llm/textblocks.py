@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 4_000_000
-BLOCK_TEXTS = 30_000
+BLOCK_TEXTS = 4_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
@@ -109,3 +109,16 @@ def shingles(words: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray
 
 def counts_by_text(text: np.ndarray, block: TextBlock) -> np.ndarray:
     return np.bincount(text, minlength=len(block))
+
+
+def sums_by_text(block: TextBlock, values: np.ndarray) -> np.ndarray:
+    """Sum a value for each byte over each text."""
+    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[block.offsets])
+
+
+def take(block: TextBlock, rows: np.ndarray) -> TextBlock:
+    """A block of just the given texts."""
+    length = np.diff(block.offsets)[rows]
+    offsets = np.concatenate([[0], np.cumsum(length)])
+    data = block.data[np.arange(offsets[-1]) + np.repeat(block.offsets[:-1][rows] - offsets[:-1], length)]
+    return TextBlock(0, len(rows), data, offsets)
