@@ -18,6 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 # How the vocabularies split a text before encoding each match by itself.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Entries that each of an encoder's tables holds before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 # Longer pieces do not share their prefixes with others.
 LONGEST_SHARED = 64
 TEXTS_AT_A_TIME = 500
@@ -206,10 +207,18 @@ def decode_ids(docs: DataFrame, rank_file: bytes, ids_column: str = "token_ids",
     ranks = docs.sparkSession.sparkContext.broadcast(rank_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value)
+        known = _encoder(ranks.value).tokens
+        tokens = pa.array([known.get(i) for i in range(max(known) + 1)], pa.large_binary())
         for rows in _slices(batches):
-            texts = [encoder.decode(ids or []) for ids in rows.column(ids_column).to_pylist()]
-            yield _with_column(rows, bytes_column, pa.array(texts, pa.binary()))
+            ids = rows.column(ids_column)
+            joined = tokens.take(ids.flatten())
+            if joined.null_count:
+                raise ValueError("an id lies outside the vocabulary")
+            # The taken tokens lie one after the other, so a text is the stretch of all its tokens.
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+            places = np.frombuffer(joined.buffers()[1], np.int64)[ends] if len(joined) else ends
+            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(places), joined.buffers()[2]])
+            yield _with_column(rows, bytes_column, texts.cast(pa.binary()))
 
     return docs.mapInArrow(decode, _schema_with(docs, StructField(bytes_column, BinaryType())))
 
