@@ -61,7 +61,7 @@ def _add_points(result, text, seed, floor, width, count, horizon) -> None:
 
 def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     """Hash each of ``bands`` equal slices of every signature, salted with the slice's number."""
-    parts = signature.view(np.uint64).reshape(len(signature), bands, -1)
+    parts = signature.view(np.uint64).reshape(len(signature), bands, signature.shape[1] // bands)
     key = np.broadcast_to(np.arange(bands, dtype=np.uint64), parts.shape[:2])
     for k in range(parts.shape[2]):
         key = mix(key ^ parts[:, :, k])
