@@ -109,12 +109,21 @@ def number_text(json_number: Column) -> Column:
     """Shortest plain decimal text of a JSON number as Spark prints it.
 
     Integers and decimals already print in shortest form.  Doubles print like
-    ``1.5E9`` or ``100.0`` and are rewritten as ``1500000000`` and ``100``.
+    ``1.5E9`` or ``100.0`` and are rewritten as ``1500000000`` and ``100``, by
+    moving the point within the text, so that no digit is lost at any size.
     """
-    as_decimal = json_number.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_decimal, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    form = r"^(-?)([0-9]+)\.?([0-9]*?)0*E([+-]?[0-9]+)$"
+    sign, whole, part = (F.regexp_extract(json_number, form, i) for i in (1, 2, 3))
+    digits = F.concat(whole, part)
+    point = F.length(whole) + F.regexp_extract(json_number, form, 4).try_cast("int")
+    size = F.length(digits)
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size)))
+        .otherwise(F.concat(F.left(digits, point), F.lit("."), F.substr(digits, point + 1)))
+    )
     return (
-        F.when(json_number.contains("E") & as_decimal.isNotNull(), trimmed)
+        F.when(json_number.rlike(form), F.concat(sign, plain))
         .when(json_number.endswith(".0"), F.regexp_replace(json_number, r"\.0$", ""))
         .otherwise(json_number)
     )

@@ -37,10 +37,6 @@ def _letters(failed: DataFrame, stage: str, data: Column, clock: Column) -> Data
     return failed.select(*ids, F.lit(stage).alias("stage"), "reason", data.alias("data"), clock.alias("timestamp"))
 
 
-def decode_dead_letters(bad: DataFrame, clock: Column | None = None) -> DataFrame:
-    return _letters(bad, DECODE, wrap_payload(F.col("payload")), clock if clock is not None else F.current_timestamp())
-
-
 def record_dead_letters(rejected: DataFrame, stage: str, clock: Column | None = None) -> DataFrame:
     """Dead letters for decoded records rejected by ``stage``; rows must carry ``fields`` and ``reason``."""
     failed = rejected.filter(F.col("reason").isNotNull())

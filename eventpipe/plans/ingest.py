@@ -111,31 +111,15 @@ def land_files(notifications: DataFrame, uploads: DataFrame, tables: IngestTable
     return append_batch(landed.select(*schemas.struct(schemas.LANDING).fieldNames()), tables.landing, writer, batch_id)
 
 
-def new_cell_versions(keyed: DataFrame, reduce: bool = False) -> DataFrame:
+def new_cell_versions(keyed: DataFrame) -> DataFrame:
     """Cells of keyed records as cell-log rows (tier 1).
 
-    The log is reduced to current values when it is read, so by default a
-    batch appends its cell versions as they are: a projection, no shuffle.
-    With ``reduce``, a batch keeps only its latest version of each cell first,
-    which pays a shuffle to shrink the log when many records in one batch
-    rewrite the same cells (user-keyed tables, say).
+    The log is reduced to current values when it is read, so a batch appends
+    its cell versions as they are: a projection, no shuffle.
     """
-    cells = unpivot_cells(keyed).select(
+    return unpivot_cells(keyed).select(
         "row_key", "family", "qualifier", "value", F.lit(1).alias("tier"), "publish_time", "source_id"
     )
-    if not reduce:
-        return cells
-    rank = F.struct("publish_time", "source_id", "value")
-    latest = cells.groupBy("row_key", "family", "qualifier").agg(F.max_by(rank, rank).alias("v"))
-    return latest.select(
-        "row_key",
-        "family",
-        "qualifier",
-        F.col("v.value").alias("value"),
-        F.lit(1).alias("tier"),
-        F.col("v.publish_time").alias("publish_time"),
-        F.col("v.source_id").alias("source_id"),
-    )
 
 
 def raw_branch(good: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -180,11 +164,15 @@ def fan_out(checked: DataFrame, tables: IngestTables, writer: str, batch_id: int
 
 
 def write_rollup_rows(rollups: DataFrame, tables: IngestTables, writer: str, batch_id: int, clock: Column | None = None) -> None:
-    """Append rollup rows that fit the rollup schema; refused rows become dead letters (stage rollup)."""
+    """Append rollup rows that fit the rollup schema; refused rows become dead letters (stage rollup).
+
+    They are a batch of their own, apart from the dead letters that the same
+    writer adds for single records.
+    """
     checked = conform_rollup_rows(rollups)
     accepted = checked.filter(F.col("reason").isNull()).select("event", "total", "timestamp")
     letters = rollup_dead_letters(checked, clock)
-    append_batch(letters.select(*schemas.struct(schemas.DEAD_LETTERS).fieldNames()), tables.dead_letters, writer, batch_id)
+    append_batch(letters.select(*schemas.struct(schemas.DEAD_LETTERS).fieldNames()), tables.dead_letters, f"{writer}_counts", batch_id)
     append_batch(accepted, tables.rollup, writer, batch_id)
 
 

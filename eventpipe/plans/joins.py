@@ -17,5 +17,4 @@ def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     keys and a few scalars).  Above the bound the side is returned unchanged
     and Spark picks a shuffle join.
     """
-    rows = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if rows <= max_rows else side
+    return F.broadcast(side) if side.count() <= max_rows else side

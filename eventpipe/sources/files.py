@@ -43,10 +43,9 @@ def decompress(names: pd.Series, data: pd.Series) -> pd.Series:
 
 def object_text(uploads: DataFrame) -> DataFrame:
     """Add ``text``: the object's bytes, decompressed by extension, as UTF-8 without a leading BOM."""
-    compressed = F.col("object_name").rlike(COMPRESSED_NAME)
-    plain = uploads.filter(~compressed)
-    packed = uploads.filter(compressed).withColumn("data", decompress(F.col("object_name"), F.col("data")))
-    decoded = plain.unionByName(packed)
+    # Only compressed objects' bytes go to Python; the others pass by in the same scan.
+    packed = F.when(F.col("object_name").rlike(COMPRESSED_NAME), F.col("data"))
+    decoded = uploads.withColumn("data", F.coalesce(decompress(F.col("object_name"), packed), F.col("data")))
     # A cast reads the bytes as UTF-8 without failing on a malformed sequence,
     # where decode() would stop the whole job on one bad byte.
     return decoded.withColumn("text", F.regexp_replace(F.col("data").cast("string"), BYTE_ORDER_MARK, ""))
@@ -110,7 +109,7 @@ def load_uploaded_files(
         "payload",
     )
     guard = missing_objects_guard(notes, uploads).select(
-        F.col("error").cast("bigint").alias("notification_id"),
+        "notification_id",
         F.lit(None).cast("string").alias("object_uri"),
         F.lit(None).cast("bigint").alias("generation"),
         F.lit(None).cast("int").alias("line_number"),

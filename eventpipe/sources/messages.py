@@ -40,18 +40,14 @@ def message_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int
     return reader.parquet(log_dir).select(*schemas.struct(schemas.MESSAGES).fieldNames())
 
 
-def deduplicate_message_stream(stream: DataFrame, redelivery_horizon: str = "1 day") -> DataFrame:
-    """Drop redelivered copies from a message stream.
+def deduplicate_message_stream(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies from a message stream, however late a message or its copy arrives.
 
-    Copies of a message arrive within minutes of each other, so the ids seen are
-    kept only for ``redelivery_horizon`` of receive time; this bounds the state
-    while never dropping a first delivery (the log is appended in receive order).
+    The state holds every message id seen, so that no first delivery is ever
+    taken for late.  For long runs use the RocksDB state store, which keeps it
+    on disk.
     """
-    return (
-        stream.withWatermark("received_time", redelivery_horizon)
-        .dropDuplicatesWithinWatermark(["message_id"])
-        .withColumn("origin", F.lit("live"))
-    )
+    return stream.dropDuplicates(["message_id"]).withColumn("origin", F.lit("live"))
 
 
 # The same result as read_messages in DuckDB SQL over the input tables, for tests.

@@ -55,6 +55,16 @@ def _missing_object_error(notes: DataFrame) -> Column:
     )
 
 
+def _fail_when_missing(joined: DataFrame, otherwise: bool) -> DataFrame:
+    """Filter that raises an error at a row without ``size``, and gives ``otherwise`` for the rest.
+
+    A filter runs whatever columns a query selects.  The random term keeps the
+    optimizer from moving it below the join, where no row has a size.
+    """
+    missing = F.col("size").isNull() & (F.rand() >= 0)
+    return joined.filter(F.when(missing, _missing_object_error(joined).cast("boolean")).otherwise(otherwise))
+
+
 def match_files(notifications: DataFrame, uploads: DataFrame, scheme: str = DEFAULT_SCHEME) -> DataFrame:
     """Resolve each notification to the object version it names; fail when none matches.
 
@@ -63,25 +73,19 @@ def match_files(notifications: DataFrame, uploads: DataFrame, scheme: str = DEFA
     """
     objects = uploads.select("bucket", "object_name", "generation", "size")
     joined = notifications.join(objects, ["bucket", "object_name", "generation"], "left")
-    return joined.select(
-        "notification_id",
-        object_uri(F.col("bucket"), F.col("object_name"), scheme).alias("object_uri"),
-        "generation",
-        F.when(F.col("size").isNull(), _missing_object_error(joined).cast("bigint"))
-        .otherwise(F.col("size"))
-        .alias("size"),
+    return _fail_when_missing(joined, True).select(
+        "notification_id", object_uri(F.col("bucket"), F.col("object_name"), scheme).alias("object_uri"), "generation", "size"
     )
 
 
 def missing_objects_guard(notifications: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Rows only for notifications without an object; evaluating a row raises an error.
+    """An empty table that raises an error when a notification has no object.
 
     Union this into a result to make the query fail on a missing object without
     running a separate job.
     """
-    objects = uploads.select("bucket", "object_name", "generation")
-    missing = notifications.join(objects, ["bucket", "object_name", "generation"], "left_anti")
-    return missing.select(_missing_object_error(missing).alias("error"))
+    objects = uploads.select("bucket", "object_name", "generation", "size")
+    return _fail_when_missing(notifications.join(objects, ["bucket", "object_name", "generation"], "left"), False)
 
 
 # The same results as the notification readers in DuckDB SQL over the input tables, for tests.

@@ -1,19 +1,16 @@
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
 import tempfile
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
-
-UTC = dt.timezone.utc
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -25,10 +22,9 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
@@ -43,29 +39,3 @@ def scratch():
 def data_dir():
     """Folder holding the sf0.001, sf0.01 and sf0.1 tables."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def at(text: str) -> dt.datetime:
-    """A UTC instant from ``YYYY-MM-DD HH:MM:SS[.ffffff]``."""
-    return dt.datetime.fromisoformat(text).replace(tzinfo=UTC)
-
-
-def make_records(spark: SparkSession, payloads: list[str], start: str = "2024-01-01 00:00:00") -> DataFrame:
-    """Live records, one per payload, published one second apart."""
-    base = at(start)
-    rows = [("live", i, None, base + dt.timedelta(seconds=i), p) for i, p in enumerate(payloads)]
-    return spark.createDataFrame(
-        rows, "origin STRING, source_id BIGINT, line_number INT, publish_time TIMESTAMP, payload STRING"
-    )
-
-
-def by_id(df: DataFrame, *columns: str) -> dict:
-    return {r["source_id"]: tuple(r[c] for c in columns) for r in df.select("source_id", *columns).collect()}
-
-
-def naive(value: dt.datetime) -> dt.datetime:
-    """Instants collected from Spark come back as naive UTC datetimes (session zone UTC)."""
-    return value.astimezone(UTC).replace(tzinfo=None)
-
-
-__all__ = ["F", "at", "by_id", "make_records", "naive"]

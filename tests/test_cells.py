@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from conftest import at, by_id, make_records
+from pyspark.sql import functions as F
+
+from eventpipe.functions.json import number_text
+from record_helpers import at, by_id, make_records
 from eventpipe.operators.cells import (
     collect_wide_rows,
     current_cell_snapshot,
@@ -128,3 +131,10 @@ def test_user_keyed_latest_record_wins(spark):
     assert got[("u1", "events", "UUID")] == "e1"
     assert got[("u2", "events", "userUUID")] == "u2"
     assert {k for (k, _, _) in got} == {"u1", "u2"}
+
+
+def test_numbers_keep_every_digit(spark):
+    shown = {"1.0E25": "1" + "0" * 25, "1.0E-19": "0." + "0" * 18 + "1", "1.2345678901234567E-5": "0.000012345678901234567",
+             "-1.5E9": "-1500000000", "1.25E1": "12.5", "100.0": "100", "7": "7", "0.5": "0.5"}
+    rows = spark.createDataFrame([(k,) for k in shown], "n STRING").select("n", number_text(F.col("n")).alias("text")).collect()
+    assert {r["n"]: r["text"] for r in rows} == shown

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import at, by_id, make_records, naive
+from record_helpers import at, by_id, make_records, naive
 from eventpipe.operators.conform import conform_raw_rows, with_client_time
 from eventpipe.operators.decode import good_records, route_records
 

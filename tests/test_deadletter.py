@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import make_records
+from record_helpers import make_records
 from eventpipe.jobs import dead_letters
 from eventpipe.operators.deadletter import merge_dead_letters, wrap_bad_payload
 from eventpipe.operators.decode import bad_records, route_records

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import by_id, make_records
+from record_helpers import by_id, make_records
 from eventpipe.operators.decode import decode_payloads, require_name, route_records
 
 # Payloads and their expected (route reason, event).  The malformed ones are

@@ -7,9 +7,10 @@ import gzip
 
 import pytest
 
-from conftest import at
+from eventpipe import schemas
 from eventpipe.sources.files import load_uploaded_files, read_file_lines
 from eventpipe.sources.notifications import match_files, notification_uri, read_notifications
+from record_helpers import at
 
 UPLOADS = (
     "object_name STRING, bucket STRING, generation BIGINT, size BIGINT, content_type STRING, "
@@ -101,3 +102,12 @@ def test_missing_object_fails(spark, uploads):
         load_uploaded_files(notes, uploads).collect()
     with pytest.raises(Exception, match="no object version matches notification 9"):
         match_files(notes, uploads).collect()
+
+
+def test_missing_object_fails_whatever_is_selected(spark):
+    notes = spark.createDataFrame([(1, at("2024-01-01 00:00:00"), "b", "gone", 5, "OBJECT_FINALIZE")],
+                                  "notification_id BIGINT, publish_time TIMESTAMP, bucket STRING, object_name STRING, generation BIGINT, event_type STRING")
+    uploads = spark.createDataFrame([], schemas.UPLOADS)
+    for matched in (match_files(notes, uploads), load_uploaded_files(notes, uploads)):
+        with pytest.raises(Exception, match="no object version matches"):
+            matched.count()

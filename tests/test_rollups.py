@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import at, naive
+from record_helpers import at, naive
 from eventpipe.operators.decode import good_records, route_records
 from eventpipe.operators.rollup import (
     assign_event_time,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from conftest import at, naive
+from record_helpers import at, naive
 from eventpipe import schemas
 from eventpipe.plans.ingest import IngestTables, current_cells
 from eventpipe.plans.tables import read_table
@@ -87,3 +87,14 @@ def test_replayed_batch_adds_nothing(spark, scratch):
         os.remove(crc)
     ingest.drain(loader=False, rollups=False)
     assert read_table(spark, ingest.tables.raw, schemas.RAW).count() == 5
+
+
+def test_messages_received_days_late_are_kept_once(spark, scratch):
+    ingest = ingest_for(spark, scratch)
+    log = f"{scratch}/messages"
+    first = delivery(1, "a", "2024-01-10 00:00:00")
+    publish(spark, log, [first])
+    ingest.drain(loader=False, rollups=False)
+    publish(spark, log, [delivery(2, "b", "2024-01-08 00:00:00"), first[:2] + (at("2024-01-12 00:00:00"), first[3])])
+    ingest.drain(loader=False, rollups=False)
+    assert sorted(r["Name"] for r in read_table(spark, ingest.tables.raw, schemas.RAW).collect()) == ["a", "b"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import make_records
+from record_helpers import make_records
 from eventpipe import schemas
 from eventpipe.operators.generate import encode_events
 from eventpipe.plans.ingest import ingest_events
