@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 4_000_000
-BLOCK_TEXTS = 4_000
+BLOCK_TEXTS = 1_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD6E8FEB86659FD93)
