@@ -85,7 +85,9 @@ def _balanced(rows: DataFrame, targets: list[int], blocks: int) -> DataFrame:
     Ranks come from the rows' places in small blocks plus the sizes of the
     blocks before, so no task ever sorts a whole shard.
     """
-    rows = rows.withColumn("block", (F.col("draw") * blocks).cast("int"))
+    # Rows without a shard are as many as several shards hold, and get as many more blocks.
+    share = F.when(F.col("shard") < 0, blocks * len(targets)).otherwise(blocks)
+    rows = rows.withColumn("block", (F.col("draw") * share).cast("int"))
     sizes = stored(rows.groupBy("shard", "block").agg(F.count("*").alias("n")), "blocks")
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
