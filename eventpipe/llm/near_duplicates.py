@@ -36,9 +36,11 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Equal texts are reduced to one before anything is compared.  Signatures put
     texts into buckets; buckets do not emit all their pairs.  Each bucket's
-    members are compared with its most central member, and only those that
-    differ from it go on to further leaders, four times as many in each round, until
-    every bucket is used up.
+    members are compared with its most central member.  Those that differ from
+    it are put into new buckets by their rarest shingles, which parts texts that
+    only have a widespread passage in common, and go on to further leaders, four
+    times as many in each round, until every bucket is used up.  Texts that are in
+    one class by then, or too different in size, are not compared.
     """
     source = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     kind = source.schema["id"]
@@ -63,7 +65,6 @@ def _links(source: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     shared = stored(entries.join(crowded, "bucket"), "buckets")
     # Texts that share buckets with many others are the least edited copies: the best leaders.
     central = shared.groupBy("id").agg(F.sum("members").alias("weight"))
-    waiting = stored(shared.select("bucket", "id").join(central, "id"), "buckets")
     kind = source.schema["id"]
     features = stored(
         source.join(central.select("id"), "id", "left_semi")
@@ -75,26 +76,55 @@ def _links(source: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     left = features.select(F.col("id").alias("a"), F.col("bag").alias("bag_a"))
     right = features.select(F.col("id").alias("b"), F.col("bag").alias("bag_b"))
     common = F.size(F.array_intersect("bag_a", "bag_b"))
+    central = central.join(features.select("id", F.size("bag").alias("size")), "id")
+    text = F.struct("weight", "id", "size", F.lit(0).alias("place")).alias("text")
+    waiting = stored(shared.select("bucket", "id").join(central, "id").select("bucket", text, F.col("id").alias("class")), "buckets")
+    # Elements before a shared one are not common to both; those from there on must suffice for the threshold.
+    rest = F.least(F.expr("text.size - text.place"), F.expr("head.text.size - head.text.place"))
+    possible = rest * (1 + threshold) + 1e-6 >= threshold * (F.col("text.size") + F.col("head.text.size"))
     links, leaders = [], 1
     while True:
-        heads = waiting.groupBy("bucket", F.pmod(F.hash("id"), F.lit(leaders)).alias("part")).agg(F.max_by("id", F.struct("weight", "id")).alias("head"))
-        tests = waiting.join(heads.select("bucket", "head"), "bucket")
-        pairs = stored(tests.where("id != head").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct(), "pairs")
-        if pairs.isEmpty():
-            break
-        alike = stored(
-            pairs.join(left, "a").join(right, "b").where(common >= threshold * (F.size("bag_a") + F.size("bag_b") - common)).select("a", "b"), "links"
-        )
-        links.append(alike)
-        settled = (
-            tests.select("*", F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
-            .join(alike.withColumn("alike", F.lit(True)), ["a", "b"], "left")
-            .groupBy("bucket", "id", "weight")
-            .agg(F.max(F.coalesce("alike", F.lit(False)) | (F.col("id") == F.col("head"))).alias("settled"))
-        )
-        waiting = stored(settled.where("NOT settled").drop("settled"), "buckets")
-        leaders *= 4
-    return reduce(DataFrame.unionByName, links, pairs)
+        heads = waiting.groupBy("bucket", F.pmod(F.hash("text.id"), F.lit(leaders)).alias("part")).agg(F.max(F.struct("text", "class")).alias("head"))
+        heads = heads.select(F.col("bucket").alias("head_bucket"), "head")
+        tests = waiting.join(heads, (F.col("bucket") == F.col("head_bucket")) & (possible | (F.col("text.id") == F.col("head.text.id"))), "left")
+        tests = tests.select("bucket", "text", "class", F.col("text.id").alias("id"), F.col("head.text.id").alias("head"), F.col("head.class").alias("head_class"))
+        # Texts that are in one class already need no further link.
+        apart = tests.where("class != head_class").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
+        pairs = stored(apart.distinct(), "pairs")
+        alike = pairs.join(left, "a").join(right, "b").where(common >= threshold * (F.size("bag_a") + F.size("bag_b") - common))
+        links.append(stored(alike.select("a", "b"), "links"))
+        if len(links) == 1 or not links[-1].isEmpty():
+            classes = connected_components(reduce(DataFrame.unionByName, links))
+        of_member = classes.select(F.col("node").alias("id"), F.col("component").alias("new_class"))
+        of_head = classes.select(F.col("node").alias("head"), F.col("component").alias("new_head_class"))
+        judged = tests.join(of_member, "id", "left").join(of_head, "head", "left").withColumn("class", F.coalesce("new_class", "id"))
+        joined = F.coalesce(F.col("class") == F.coalesce("new_head_class", "head"), F.lit(False))
+        waiting = stored(judged.groupBy("bucket", "text", "class").agg(F.max(joined).alias("settled")).where("NOT settled").drop("settled"), "buckets")
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, links)
+        if len(links) == 1:
+            waiting = stored(_rare_buckets(waiting, features, threshold), "buckets")
+        else:
+            leaders *= 4
+
+
+def _rare_buckets(waiting: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
+    """Bucket the waiting texts by the rarest elements of their bags.
+
+    A text shares at least ``threshold`` of its elements with any text it is
+    linked to.  With all elements in one order, rarest first, two such texts
+    have one in common before that share of either begins, so no link is lost.
+    ``place`` is the number of elements before the shared one.
+    """
+    texts = waiting.select("text.id", "text.weight", "text.size", "class").distinct()
+    elements = texts.join(features, "id").select(*texts.columns, F.explode("bag").alias("element"))
+    common = stored(elements.groupBy("element").agg(F.count("*").alias("members")).where("members > 1"), "elements")
+    order = F.array_sort(F.collect_list(F.struct("members", "element"))).alias("order")
+    ordered = elements.join(common, "element").groupBy(*texts.columns).agg(order)
+    placed = ordered.select(*texts.columns, F.size("order").alias("common"), F.posexplode("order.element").alias("rank", "bucket"))
+    # Elements that no other text has come first of all.
+    placed = placed.withColumn("place", F.expr("size - common + rank")).where(F.col("place") <= F.col("size") * (1 - threshold) + 1e-6)
+    return placed.select("bucket", F.struct("weight", "id", "size", "place").alias("text"), "class")
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

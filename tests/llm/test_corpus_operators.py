@@ -125,6 +125,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [found[i] for i in range(len(texts))] == classes
 
 
+def test_a_passage_in_many_texts_links_only_near_copies(spark):
+    draw = random.Random(5)
+    passage = sentence(draw, "bb", 120)
+    texts = [passage + " " + sentence(draw, "aa", 50) for _ in range(150)]
+    texts += [text + " more" for text in texts[:40]]
+    rows = near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i % 150 for i in range(190)}
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     draw = random.Random(3)
     texts = [(("aa", "bb")[i % 2], i % 6 == 0) for i in range(600)]
