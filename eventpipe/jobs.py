@@ -133,6 +133,10 @@ def user_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup_ops.user_event_totals(good(spark, tables_dir))
 
 
+def unique_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollup_ops.unique_events(good(spark, tables_dir))
+
+
 def late_delivery_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup_ops.late_deliveries(read_input(spark, tables_dir, "messages"), "2 minutes", "1 minute")
 

@@ -91,6 +91,29 @@ def user_event_totals(good: DataFrame, field_name: str = "UserUUID") -> DataFram
     return users.groupBy("user", "event").agg(F.count(F.lit(1)).alias("total"))
 
 
+def unique_events(good: DataFrame) -> DataFrame:
+    """One row per event that clients sent, however often they sent it.
+
+    Records with the same row key are copies of one event.  The copy published
+    first gives the ``event`` name; ``name_count`` above 1 shows that a later
+    copy changed it.  Records without a row key are left out.  Both aggregates
+    combine partial results first, so an event sent very often stays cheap.
+    """
+    keyed = derive_row_key(good).filter(F.col("row_key").isNotNull())
+    names = keyed.groupBy("row_key", "event").agg(
+        F.min(F.struct("publish_time", "source_id", "line_number")).alias("first"),
+        F.max("publish_time").alias("last"),
+        F.count(F.lit(1)).alias("records"),
+    )
+    return names.groupBy("row_key").agg(
+        F.min_by("event", "first").alias("event"),
+        F.min("first.publish_time").alias("first_publish_time"),
+        F.max("last").alias("last_publish_time"),
+        F.sum("records").alias("record_count"),
+        F.count(F.lit(1)).alias("name_count"),
+    )
+
+
 def late_deliveries(messages: DataFrame, delay: int | str = "2 minutes", size: int | str = "1 minute") -> DataFrame:
     """Per window of publish time: deliveries, and deliveries received more than ``delay`` after publishing.
 

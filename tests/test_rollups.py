@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from record_helpers import at, naive
+from record_helpers import at, make_records, naive
 from eventpipe.operators.decode import good_records, route_records
 from eventpipe.operators.rollup import (
     assign_event_time,
@@ -13,6 +13,7 @@ from eventpipe.operators.rollup import (
     event_name_totals,
     minute_rollups,
     tumbling_windows,
+    unique_events,
 )
 
 SCHEMA = "origin STRING, source_id BIGINT, line_number INT, publish_time TIMESTAMP, payload STRING"
@@ -108,3 +109,11 @@ def test_late_deliveries(spark):
     messages = spark.createDataFrame(rows, "message_id BIGINT, publish_time TIMESTAMP, received_time TIMESTAMP, payload STRING")
     got = {(r["window_start"], r["deliveries"], r["late_deliveries"]) for r in late_deliveries(messages).collect()}
     assert got == {(naive(at("2024-01-01 00:00:00")), 3, 2), (naive(at("2024-01-01 00:01:00")), 1, 0)}
+
+
+def test_copies_of_an_event_become_one_row(spark):
+    payloads = ['{"Name":"b","UUID":"u"}', '{"Name":"a","UUID":"u"}', '{"Name":"b","uuid":"u"}', '{"Name":"a","UUID":"U"}', '{"Name":"a"}']
+    found = unique_events(good_records(route_records(make_records(spark, payloads)))).collect()
+    start = naive(at("2024-01-01 00:00:00"))
+    after = lambda seconds: start + dt.timedelta(seconds=seconds)
+    assert {tuple(row) for row in found} == {("u", "b", start, after(2), 3, 2), ("U", "a", after(3), after(3), 1, 1)}
