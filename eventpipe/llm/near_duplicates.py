@@ -35,12 +35,11 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     Other columns are ignored.
 
     Equal texts are reduced to one before anything is compared.  Signatures put
-    texts into buckets; buckets do not emit all their pairs.  Each bucket's
-    members are compared with its most central member.  Those that differ from
-    it are put into new buckets by their rarest shingles, which parts texts that
-    only have a widespread passage in common, and go on to further leaders, four
-    times as many in each round, until every bucket is used up.  Texts that are in
-    one class by then, or too different in size, are not compared.
+    texts into buckets, and each bucket's members are compared with its most
+    central member.  Where that leaves several classes in a bucket, its texts are
+    put into new buckets by their rarest shingles, which parts texts that only
+    have a widespread passage in common.  There every two texts are compared,
+    unless they are in one class by then or too different in size.
     """
     source = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
     kind = source.schema["id"]
@@ -59,7 +58,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def _links(source: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (``a``, ``b``) of similar texts that connect every class."""
+    """Pairs (``a``, ``b``) that connect every class."""
     entries = texts.select(F.col("text_id").alias("id"), F.explode("buckets").alias("bucket"))
     crowded = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     shared = stored(entries.join(crowded, "bucket"), "buckets")
@@ -73,50 +72,77 @@ def _links(source: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
         .dropDuplicates(["id"]),
         "bags",
     )
+    central = central.join(features.select("id", F.size("bag").alias("size")), "id")
+    members = stored(shared.select("bucket", "id").join(central, "id"), "buckets")
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("weight", "id", "size")).alias("leader"))
+    near = F.least("size", "leader.size") >= threshold * F.greatest("size", "leader.size") - 1e-6
+    tests = members.join(leaders, "bucket").where(near & (F.col("id") != F.col("leader.id")))
+    pairs = tests.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
+    links = stored(_alike(pairs, features, threshold), "links")
+
+    classes = connected_components(links).withColumnsRenamed({"node": "id", "component": "class"})
+    members = members.join(classes, "id", "left").select("bucket", "id", "size", F.coalesce("class", "id").alias("class"))
+    # Where a bucket still holds several classes, any two of its texts may be an undiscovered link between them.
+    divided = members.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("greatest")).where("least != greatest")
+    open_texts = stored(members.join(divided, "bucket", "left_semi").select("id", "size", "class").distinct(), "open_texts")
+    return links.unionByName(_links_between_classes(open_texts, features, threshold))
+
+
+def _alike(pairs: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose bags are similar enough."""
     left = features.select(F.col("id").alias("a"), F.col("bag").alias("bag_a"))
     right = features.select(F.col("id").alias("b"), F.col("bag").alias("bag_b"))
     common = F.size(F.array_intersect("bag_a", "bag_b"))
-    central = central.join(features.select("id", F.size("bag").alias("size")), "id")
-    text = F.struct("weight", "id", "size", F.lit(0).alias("place")).alias("text")
-    waiting = stored(shared.select("bucket", "id").join(central, "id").select("bucket", text, F.col("id").alias("class")), "buckets")
-    # Elements before a shared one are not common to both; those from there on must suffice for the threshold.
-    rest = F.least(F.expr("text.size - text.place"), F.expr("head.text.size - head.text.place"))
-    possible = rest * (1 + threshold) + 1e-6 >= threshold * (F.col("text.size") + F.col("head.text.size"))
-    links, leaders = [], 1
+    return pairs.join(left, "a").join(right, "b").where(common >= threshold * (F.size("bag_a") + F.size("bag_b") - common)).select(*pairs.columns)
+
+
+def _links_between_classes(texts: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) that join the classes of ``texts`` (``id``, ``size``, ``class``) wherever two members are similar.
+
+    Each bucket has a main class.  Two texts of different classes are never both
+    in it, so it suffices to compare the texts outside with all members.  They
+    meet a small share of the members first and ever larger ones after that:
+    most have joined the main class by then and need no more comparisons, yet
+    every two texts of a bucket end up compared or in one class.
+    """
+    members = stored(_rare_buckets(texts, features, threshold), "buckets")
+    links, met, n_texts = [], 0.0, texts.count()
     while True:
-        heads = waiting.groupBy("bucket", F.pmod(F.hash("text.id"), F.lit(leaders)).alias("part")).agg(F.max(F.struct("text", "class")).alias("head"))
-        heads = heads.select(F.col("bucket").alias("head_bucket"), "head")
-        tests = waiting.join(heads, (F.col("bucket") == F.col("head_bucket")) & (possible | (F.col("text.id") == F.col("head.text.id"))), "left")
-        tests = tests.select("bucket", "text", "class", F.col("text.id").alias("id"), F.col("head.text.id").alias("head"), F.col("head.class").alias("head_class"))
-        # Texts that are in one class already need no further link.
-        apart = tests.where("class != head_class").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b"))
-        pairs = stored(apart.distinct(), "pairs")
-        alike = pairs.join(left, "a").join(right, "b").where(common >= threshold * (F.size("bag_a") + F.size("bag_b") - common))
-        links.append(stored(alike.select("a", "b"), "links"))
-        if len(links) == 1 or not links[-1].isEmpty():
-            classes = connected_components(reduce(DataFrame.unionByName, links))
-        of_member = classes.select(F.col("node").alias("id"), F.col("component").alias("new_class"))
-        of_head = classes.select(F.col("node").alias("head"), F.col("component").alias("new_head_class"))
-        judged = tests.join(of_member, "id", "left").join(of_head, "head", "left").withColumn("class", F.coalesce("new_class", "id"))
-        joined = F.coalesce(F.col("class") == F.coalesce("new_head_class", "head"), F.lit(False))
-        waiting = stored(judged.groupBy("bucket", "text", "class").agg(F.max(joined).alias("settled")).where("NOT settled").drop("settled"), "buckets")
-        if waiting.isEmpty():
-            return reduce(DataFrame.unionByName, links)
-        if len(links) == 1:
-            waiting = stored(_rare_buckets(waiting, features, threshold), "buckets")
-        else:
-            leaders *= 4
-
-
-def _rare_buckets(waiting: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
-    """Bucket the waiting texts by the rarest elements of their bags.
+        outside = F.col("class") != F.col("main")
+        load = members.groupBy("bucket").agg((F.count_if(outside) * F.count("*")).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+        if met == 1 or not load:
+            return reduce(DataFrame.unionByName, links, texts.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0))
+        until = min(1.0, max(met * 8, met + 4 * n_texts / load))
+        ours = members.where(outside).select("bucket", F.struct("draw", "id", "size", "place", "class").alias("x"))
+        theirs = members.where((F.col("draw") >= met) & (F.col("draw") < until))
+        theirs = theirs.select("bucket", F.struct("draw", "id", "size", "place", "class").alias("y"), outside.alias("y_outside"))
+        # Elements before a shared one are not common to both; those from there on must suffice for the threshold.
+        rest = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
+        possible = rest * (1 + threshold) + 1e-6 >= threshold * F.expr("x.size + y.size")
+        # Two texts outside meet once, when it is the turn of the one that is drawn first.
+        once = ~F.col("y_outside") | (F.struct("x.draw", "x.id") > F.struct("y.draw", "y.id"))
+        tests = ours.join(theirs, "bucket").where((F.col("x.class") != F.col("y.class")) & possible & once)
+        pairs = tests.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.class").alias("class_a"), F.col("y.class").alias("class_b"))
+        found = stored(_alike(stored(pairs.distinct(), "pairs"), features, threshold), "links")
+        met = until
+        if not found.isEmpty():
+            links.append(found.select("a", "b"))
+            merged = connected_components(found.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+            for name in ("class", "main"):
+                renamed = merged.select(F.col("node").alias(name), "component")
+                members = members.join(renamed, name, "left").withColumn(name, F.coalesce("component", name)).drop("component")
+            members = stored(members, "buckets")
+
+
+def _rare_buckets(texts: DataFrame, features: DataFrame, threshold: float) -> DataFrame:
+    """Bucket ``texts`` by the rarest elements of their bags; buckets within one class are left out.
 
     A text shares at least ``threshold`` of its elements with any text it is
     linked to.  With all elements in one order, rarest first, two such texts
     have one in common before that share of either begins, so no link is lost.
-    ``place`` is the number of elements before the shared one.
+    ``place`` is the number of elements before the shared one, ``main`` the
+    bucket's most frequent class and ``draw`` a fraction that is drawn for the text.
     """
-    texts = waiting.select("text.id", "text.weight", "text.size", "class").distinct()
     elements = texts.join(features, "id").select(*texts.columns, F.explode("bag").alias("element"))
     common = stored(elements.groupBy("element").agg(F.count("*").alias("members")).where("members > 1"), "elements")
     order = F.array_sort(F.collect_list(F.struct("members", "element"))).alias("order")
@@ -124,7 +150,11 @@ def _rare_buckets(waiting: DataFrame, features: DataFrame, threshold: float) ->
     placed = ordered.select(*texts.columns, F.size("order").alias("common"), F.posexplode("order.element").alias("rank", "bucket"))
     # Elements that no other text has come first of all.
     placed = placed.withColumn("place", F.expr("size - common + rank")).where(F.col("place") <= F.col("size") * (1 - threshold) + 1e-6)
-    return placed.select("bucket", F.struct("weight", "id", "size", "place").alias("text"), "class")
+    placed = stored(placed.select("bucket", *texts.columns, "place"), "placed")
+    sizes = placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+    mains = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return placed.join(mains.select("bucket", F.col("most.class").alias("main")), "bucket").withColumn("draw", draw)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,6 +102,18 @@ def bag(text: str) -> Counter:
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
 
 
+def all_pairs_classes(texts: list[str]) -> list[int]:
+    bags = [bag(text) for text in texts]
+    classes = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            common = (bags[a] & bags[b]).total()
+            if common >= 0.8 * (bags[a].total() + bags[b].total() - common):
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if c == high else c for c in classes]
+    return classes
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     draw = random.Random(2)
     texts = []
@@ -113,16 +125,22 @@ def test_near_duplicates_equal_all_pairs(spark):
                 copy[draw.randrange(len(copy))] = sentence(draw, "bb", 1)
             texts.append(" ".join(copy))
     texts += ["same words here", "Same  words, here!", "x y " * 500, "x y " * 480, "x y " * 200]
-    bags = [bag(text) for text in texts]
-    classes = list(range(len(texts)))
-    for a in range(len(texts)):
-        for b in range(a):
-            common = (bags[a] & bags[b]).total()
-            if common >= 0.8 * (bags[a].total() + bags[b].total() - common):
-                low, high = sorted((classes[a], classes[b]))
-                classes = [low if c == high else c for c in classes]
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
-    assert [found[i] for i in range(len(texts))] == classes
+    assert [found[i] for i in range(len(texts))] == all_pairs_classes(texts)
+
+
+def test_edited_copies_without_their_original_equal_all_pairs(spark):
+    draw = random.Random(1)
+    texts = []
+    for _ in range(3):
+        words = sentence(draw, "aa", 100).split()
+        for _ in range(300):
+            copy = list(words)
+            for place in draw.sample(range(100), draw.randint(1, 4)):
+                copy[place] = f"w{draw.randrange(10**9)}"
+            texts.append(" ".join(copy))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == all_pairs_classes(texts)
 
 
 def test_a_passage_in_many_texts_links_only_near_copies(spark):
