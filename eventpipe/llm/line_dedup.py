@@ -13,10 +13,12 @@ def boilerplate_lines(docs: DataFrame, host_column: str = "source", text_column:
 
     A line is boilerplate when more than ``max_ratio`` of the host's pages hold
     it, and at least ``min_pages`` do.  A page counts once however often it
-    repeats the line.  Fewer than (lines per page) / ``max_ratio`` lines can be
+    repeats the line, and pages with equal texts count as one: copies of a
+    document do not make its lines boilerplate.  Fewer than (lines per page) / ``max_ratio`` lines can be
     that frequent, so the arrays stay short on hosts of any size.
     """
-    pages = docs.select(F.col(f"`{host_column}`").alias("host"), F.array_distinct(_line_hashes(_lines(text_column))).alias("lines"))
+    lines = F.array_distinct(_line_hashes(_lines(text_column))).alias("lines")
+    pages = docs.select(F.col(f"`{host_column}`").alias("host"), F.md5(F.col(f"`{text_column}`").cast("binary")).alias("page"), lines).dropDuplicates(["host", "page"])
     # A page is counted with its lines, under a null hash, so both counts come from one pass.
     counted = pages.select("host", F.explode(F.array_append(F.coalesce("lines", F.array().cast("array<bigint>")), F.lit(None))).alias("line"))
     counts = stored(counted.groupBy("host", "line").agg(F.count("*").alias("pages")).where(f"pages >= {int(min_pages)} OR line IS NULL"), "line_counts")

@@ -223,6 +223,12 @@ def test_boilerplate_goes_and_the_rest_stays(spark):
     assert cleaned[3] == "story 3\n\nend 3" and cleaned[101] == "Menu\nnote 1"
 
 
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    texts = ["Menu\nfirst line\nsecond line"] * 30 + [f"Menu\nstory {i}" for i in range(60)]
+    cleaned = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(documents(spark, texts)).collect()}
+    assert cleaned[3] == "first line\nsecond line" and cleaned[33] == "story 3"
+
+
 def test_sites_shift_the_evidence(spark):
     rows = [(i, "good" if i % 2 else "bad", None, 0.9 if i % 2 else 0.1) for i in range(200)] + [(900, "good", None, 0.5), (901, "bad", None, 0.5), (902, "new", "p", 0.5)]
     scored = site_quality.combine_with_sites(spark.createDataFrame(rows, "doc_id BIGINT, host STRING, path STRING, evidence DOUBLE"))
