@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventpipe.llm.scratch import stored
 
 
-def boilerplate_lines(docs: DataFrame, host_column: str = "source", text_column: str = "text", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host_column: str = "source", text_column: str = "text", max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
     """List each host's boilerplate: ``host`` and ``lines``, an array of line hashes.
 
     A line is boilerplate when more than ``max_ratio`` of the host's pages hold
@@ -27,7 +27,7 @@ def boilerplate_lines(docs: DataFrame, host_column: str = "source", text_column:
     return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(docs: DataFrame, host_column: str = "source", text_column: str = "text", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host_column: str = "source", text_column: str = "text", max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
     """Return ``docs`` with their hosts' boilerplate lines taken out of the text.
 
     Lines end at a line feed and are compared exactly.  Lines without any

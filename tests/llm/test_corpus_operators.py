@@ -229,6 +229,12 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     assert cleaned[3] == "first line\nsecond line" and cleaned[33] == "story 3"
 
 
+def test_a_line_on_few_of_many_pages_is_boilerplate(spark):
+    texts = [f"story {i}" + ("\nAll rights reserved" if i % 25 == 0 else "\nmy view" if i % 100 == 1 else "") for i in range(1000)]
+    cleaned = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(documents(spark, texts)).collect()}
+    assert cleaned[25] == "story 25" and cleaned[101] == "story 101\nmy view"
+
+
 def test_sites_shift_the_evidence(spark):
     rows = [(i, "good" if i % 2 else "bad", None, 0.9 if i % 2 else 0.1) for i in range(200)] + [(900, "good", None, 0.5), (901, "bad", None, 0.5), (902, "new", "p", 0.5)]
     scored = site_quality.combine_with_sites(spark.createDataFrame(rows, "doc_id BIGINT, host STRING, path STRING, evidence DOUBLE"))
