@@ -27,16 +27,16 @@ _FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 _GENERATORS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\]| at |@) ?[A-Za-z0-9-]++(?: ?(?:\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]++)++",
-    "phone": r"\(?(?<![0-9])[0-9]{2,4}\)?(?:[ .-][0-9]{2,4}){2,4}(?![0-9])",
-    "card": r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])",
+    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++ ?(?:\(at\)|\[at\]| at |@) ?[a-z0-9-]++(?:(?: ?(?:\(dot\)|\[dot\]| dot ) ?|\.)[a-z0-9-]++)++",
+    "phone": r"\(?(?<![0-9])(?:[0-9]{7,15}|[0-9]{2,5}(?:\)[ .-]?|[ .-])[0-9]{2,8}(?:[ .-][0-9]{2,5}){0,4})(?![0-9])",
+    "card": r"(?<![0-9])[0-9]{4}(?:(?:[ .-]?[0-9]{4}){3}|[ .-]?[0-9]{6}[ .-]?[0-9]{5})(?![0-9])",
 }
-FEATURES = ("digits", "length", "groups", "first_group", "last_group", "dots", "dashes", "brackets", "at_sign", "cue", "joined")
+FEATURES = ("digits", "length", "groups", "first_group", "last_group", "dots", "dashes", "brackets", "at_sign", "cue", "joined", "luhn")
 # What a text must hold for a format or generator to match at all; most texts are done after these quick tests.
 _NEEDS = {
     ("exact", "email"): lambda text: text.contains("@"),
     ("exact", "phone"): lambda text: text.contains("+"),
-    ("loose", "email"): lambda text: text.contains(" dot ") | text.contains("(dot)") | text.contains("[dot]"),
+    ("loose", "email"): lambda text: text.rlike(r"(?i)(?:[(\[ ]at[)\] ]|@) ?[a-z0-9-]++(?:\.[a-z0-9]| ?[(\[ ]dot[)\] ])"),
 }
 _CUES = r"(?i)(?:tel|phone|mobile|call|fax|card|visa|mail|contact)[^A-Za-z]*$"
 _PART = 256
@@ -103,6 +103,7 @@ def _features(value: Column, before: Column, after: Column) -> Column:
         value.rlike(r"(?i)@|\bat\b").cast("int"),
         before.rlike(_CUES).cast("int"),
         (before.rlike(r"[\p{L}0-9.,$€/:-]$") | after.rlike(r"^[\p{L}0-9%€/:-]")).cast("int"),
+        _VALID["card"](value).cast("int"),
     ]
     return F.struct(*[number.cast("double").alias(name) for name, number in zip(FEATURES, numbers)])
 
@@ -116,6 +117,9 @@ def example_spans(spark: SparkSession, rows: int = 6000) -> DataFrame:
     digits = F.translate("h", "abcdef", "123456")
     d = lambda start, n: F.substring(digits, start, n)
     name, host = F.translate(F.substring("h", 40, 6), "0123456789", "ghijklmnop"), F.translate(F.substring("h", 50, 5), "0123456789", "qrstuvwxyz")
+    # Fifteen digits and the one that makes them a valid card number, or the one after that.
+    check = F.element_at(F.filter(F.sequence(F.lit(0), F.lit(9)), lambda c: _luhn(F.concat(d(1, 15), c.cast("string")))), 1)
+    card = lambda separator, last: F.concat_ws(separator, d(1, 4), d(5, 4), d(9, 4), F.concat(d(13, 3), (last % 10).cast("string")))
     personal = [
         F.concat(F.lit("("), d(1, 3), F.lit(") "), d(4, 3), F.lit("-"), d(7, 4)),
         F.concat(d(1, 3), F.lit("-"), d(4, 3), F.lit("-"), d(7, 4)),
@@ -124,22 +128,33 @@ def example_spans(spark: SparkSession, rows: int = 6000) -> DataFrame:
         F.concat(name, F.lit(" (at) "), host, F.lit(" (dot) com")),
         F.concat(name, F.lit(" at "), host, F.lit(" dot org")),
         F.concat(name, F.lit("[at]"), host, F.lit("[dot]net")),
+        F.concat(name, F.lit(" (at) "), host, F.lit(".com")),
+        F.concat(name, F.lit("[at]"), host, F.lit(".org")),
+        F.upper(F.concat(name, F.lit(" at "), host, F.lit(" dot com"))),
+        F.concat(F.lit("("), d(1, 3), F.lit(")"), d(4, 3), F.lit("-"), d(7, 4)),
+        card(".", check),
     ]
+    # Numbers that only the words before them tell from others.
+    unclear = [d(1, 10), F.concat(d(1, 3), F.lit("-"), d(4, 4)), F.concat(F.lit("0"), d(1, 2), F.lit(" "), d(3, 7)), F.concat(name, F.lit(" at "), host, F.lit(".com"))]
     other = [
         F.concat(F.lit("20"), d(1, 2), F.lit("-"), d(3, 2), F.lit("-"), d(5, 2)),
         F.concat(d(1, 2), F.lit("."), d(3, 2), F.lit(".20"), d(5, 2)),
         F.concat(d(1, 2), F.lit(" "), d(3, 3), F.lit(" "), d(6, 3)),
         F.concat(d(1, 3), F.lit(" "), d(4, 3), F.lit(" "), d(7, 3)),
-        F.concat(d(1, 4), F.lit(" "), d(5, 4), F.lit(" "), d(9, 4), F.lit(" "), d(13, 4)),
-        d(1, 16),
+        card(" ", check + 1),
+        card("", check + 1),
+        card(".", check + 1),
+        F.concat(F.lit("19"), d(1, 2), F.lit("-20"), d(3, 2)),
         F.concat(d(1, 4), F.lit("-"), d(5, 4), F.lit("-"), d(9, 4)),
     ]
     label = (F.col("id") % 2).cast("double")
     pick = lambda forms, by: F.element_at(F.array(*forms), (F.col("id") / by % len(forms)).cast("int") + 1)
+    is_unclear = F.pmod(F.hash("h", F.lit(2)), F.lit(4)) == 0
     cue = F.when(F.pmod(F.hash("h"), F.lit(10)) < F.when(label == 1, 5).otherwise(1), pick([F.lit("phone: "), F.lit("call "), F.lit("contact ")], 7))
+    cue = F.when(is_unclear, F.when(label == 1, pick([F.lit("phone: "), F.lit("call "), F.lit("contact ")], 7))).otherwise(cue)
     # The same formats inside longer codes, prices and ratios are not personal.
-    inside = (label == 0) & (F.pmod(F.hash("h", F.lit(1)), F.lit(3)) == 0)
-    value = F.when((label == 1) | inside, pick(personal, 2)).otherwise(pick(other, 2))
+    inside = (label == 0) & ~is_unclear & (F.pmod(F.hash("h", F.lit(1)), F.lit(3)) == 0)
+    value = F.when(is_unclear, pick(unclear, 2)).when((label == 1) | inside, pick(personal, 2)).otherwise(pick(other, 2))
     return ids.select(
         F.concat(F.lit("word "), F.when(inside, "ref/").otherwise(F.coalesce(cue, F.lit("")))).alias("before"), value.alias("value"), F.lit(" word").alias("after"), label.alias("label")
     )

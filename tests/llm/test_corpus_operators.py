@@ -202,6 +202,17 @@ def test_personal_data_equals_plain_patterns(spark, judge, monkeypatch):
         assert set(filter(None, exact.split(","))) <= set(row["spans"].split(","))
 
 
+def test_loose_forms_of_personal_data_are_judged(spark):
+    # Invented addresses and numbers; the card number is a public test number.
+    personal = ["jane (at) example.com", "jane[at]example.com", "JANE AT EXAMPLE DOT COM", "(555)123-4567", "4111.1111.1111.1111"]
+    called = ["5551234567", "555-1234", "030 1234567"]
+    other = ["4111.1111.1111.1112", "5551234567", "1998-2004"]
+    texts = [f"word {x} word" for x in personal] + [f"phone: {x} word" for x in called] + [f"word {x} word" for x in other]
+    judge = personal_data.train_span_judge(personal_data.example_spans(spark))
+    rows = personal_data.find_personal_data(documents(spark, texts), judge).orderBy("doc_id").collect()
+    assert [[span["value"] for span in row["judged"]] for row in rows] == [[x] for x in personal + called] + [[]] * len(other)
+
+
 def test_rule_counts_equal_brute_force(spark):
     draw = random.Random(6)
     texts = ["".join(draw.choices(["ka ", "to\n", "mi ", "\t", "$", "é ", "x y z u v w\n", "\n"], k=draw.randint(0, 60))) for _ in range(300)]
