@@ -14,8 +14,13 @@ from eventpipe.llm.scratch import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
+    """Drop documents without a recognisable language: null texts and texts without letters.
+
+    Where no document has a language to learn from, letters alone decide.
+    """
     model = language.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify_languages(docs, model)
     return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 

@@ -11,3 +11,8 @@ def test_every_stage_keeps_its_contract(spark, data_dir):
         assert 0 < docs.count() <= before.count()
         assert name == "encoding" or docs.schema == before.schema
     assert docs.where("size(token_ids) = 0").count() == 0
+
+
+def test_documents_without_any_known_language_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "123", None), (3, None, None)], "doc_id BIGINT, text STRING, lang STRING")
+    assert [row["doc_id"] for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
