@@ -3,8 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from eventpipe.llm import byte_pairs, decontamination, language, line_dedup, near_duplicates, personal_data, quality_rules, sharding, site_quality, toxicity
+from pyspark.sql import functions as F
+
+from eventpipe.llm import (
+    byte_pairs,
+    decontamination,
+    jaccard_join,
+    language,
+    line_dedup,
+    merkle,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    ranked_search,
+    sharding,
+    site_quality,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +64,18 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return site_quality.document_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return ranked_search.top_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return jaccard_join.similar_document_groups(_table(spark, folder, "documents"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs for all documents, where the texts of a fifth of them have since lost their capitals."""
+    text = F.col("text")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return merkle.prove_documents(_table(spark, folder, "documents"), F.when(tampered, merkle.lower_ascii(text)).otherwise(text))
