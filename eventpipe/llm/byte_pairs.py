@@ -1,21 +1,20 @@
 """Byte-level BPE encoding and decoding by dynamic programming over prefixes.
 
 For any byte string exactly one token can end its encoding.  That last token is
-stored for every prefix met, so an encoding is read off backwards, a longer
-string only adds the prefixes that are new, and strings that begin alike share
-their work.
+stored for every prefix of the string, so an encoding is read off backwards and
+a longer string only adds prefixes.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,9 +26,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 # How the vocabularies split a text before encoding each match by itself.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Entries that each of an encoder's tables holds before it starts afresh.
-REMEMBERED = 500_000
-# Longer pieces do not share their prefixes with others.
-LONGEST_SHARED = 64
+REMEMBERED = 700_000
 TEXTS_AT_A_TIME = 500
 
 
@@ -39,32 +36,52 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
+        # Finds all tokens in a string; those that end at one place come longest first.
+        self.finder = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            self.finder.add_word(token.decode("latin-1"), (len(token), rank))
+        self.finder.make_automaton()
         self.pieces = regex.compile(SPLIT_PATTERN)
         # A single space between two other characters always begins a match, so a text can be cut there.
         self.cut = regex.compile(r"(?<=\S) (?=\S)")
-        self.uncut = re.compile(r"^ |\s | \s| $")
-        self.last: dict[bytes, bytes] = {}
-        self.beside: dict[tuple[bytes, bytes], bool] = {}
+        self.beside: dict[tuple[int, int], bool] = {}
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
-        self.stretches: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> list[int]:
-        return array("i", self.encode_packed(text)).tolist()
-
-    def encode_packed(self, text: str) -> bytes:
-        """The ids as 32-bit integers in native byte order."""
-        if not text:
-            return b""
-        first, *rest = self.cut.split(text) if self.uncut.search(text) else text.split(" ")
-        known = self.stretches
-        new = set(rest).difference(known)
-        if len(known) + len(new) > REMEMBERED:
+        return [x for piece in self.pieces.findall(text) for x in self.encode_piece(piece.encode())]
+
+    def encode_column(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text; each distinct word is encoded once."""
+        texts = texts.fill_null("")
+        words = pc.split_pattern(texts, " ")
+        coded = words.flatten().dictionary_encode()
+        distinct, ends = coded.dictionary.to_pylist(), words.offsets.to_numpy() - words.offsets[0].as_py()
+        # A text where a space has white space beside it can't be cut at each space: it is encoded whole, in place of its first word.
+        opens = np.array([word[:1].isspace() or not word for word in distinct], bool)
+        closes = np.array([word[-1:].isspace() or not word for word in distinct], bool)
+        place, first, last = coded.indices.to_numpy().astype(np.int64), ends[:-1], ends[1:] - 1
+        bad = opens[place] | closes[place]
+        bad[first] = closes[place[first]] & (first != last)
+        bad[last] = np.where(first != last, opens[place[last]], False)
+        whole = np.add.reduceat(bad, first) > 0 if len(first) else bad
+        starts = [text.as_py() if w else distinct[place[at]] for text, at, w in zip(texts, first, whole)]
+        place[np.repeat(whole, np.diff(ends))] = len(distinct) + len(starts)
+        place[first] = len(distinct) + np.arange(len(starts))
+        packed = [*self._packed_words(distinct), *(array("i", self.encode(start)).tobytes() for start in starts), b""]
+        bounds = np.cumsum([0, *map(len, packed)]) // 4
+        taken = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(b"".join(packed), np.int32)).take(pa.array(place))
+        return pa.ListArray.from_arrays(taken.offsets.take(pa.array(ends)), taken.values)
+
+    def _packed_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it, as 32-bit integers."""
+        known = self.words
+        if len(known) > REMEMBERED:
             known.clear()
-            new = set(rest)
-        for stretch in new:
-            known[stretch] = self._stretch(" " + stretch)
-        return self._stretch(first) + b"".join(map(known.__getitem__, rest))
+        for word in words:
+            if word not in known:
+                known[word] = array("i", self.encode(" " + word)).tobytes()
+        return [known[word] for word in words]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -72,7 +89,7 @@ class BytePairEncoder:
     def replace(self, text: str, ids: list[int], start: int, stop: int, new: str) -> list[int]:
         """Ids of ``text`` with ``text[start:stop]`` replaced by ``new``, given its present ``ids``.
 
-        Only the stretch around the edit is encoded again.  To append, replace
+        Only what lies around the edit is encoded again.  To append, replace
         the empty range at the end.
         """
         begin = max((m.start() for m in self.cut.finditer(text, 0, start) if m.start() + 1 < start), default=0)
@@ -81,64 +98,38 @@ class BytePairEncoder:
         keep, resume = ends.index(len(text[:begin].encode())), ends.index(len(text[:after].encode()))
         return ids[:keep] + self.encode(text[begin:start] + new + text[stop:after]) + ids[resume:]
 
-    def _stretch(self, text: str) -> bytes:
-        return array("i", [x for piece in self.pieces.findall(text) for x in self.encode_piece(piece.encode())]).tobytes()
-
     def encode_piece(self, piece: bytes) -> list[int]:
         """Encode one match of the split pattern; a match that is a token is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(piece) > LONGEST_SHARED:
-            return self._long_piece(piece)
-        last, ranks, beside = self.last, self.ranks, self.beside
-        if len(last) >= REMEMBERED:
-            last.clear()
-        known = len(piece)
-        while known and piece[:known] not in last:
-            known -= 1
-        for end in range(known + 1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = piece[start:end]
-                if token in ranks:
-                    left = last[piece[:start]] if start else b""
-                    if beside.get((left, token)) or self._fits(left, token):
-                        last[piece[:end]] = token
-                        break
-        ids = []
-        while piece:
-            token = last[piece]
-            ids.append(self.ranks[token])
-            piece = piece[: -len(token)]
-        return ids[::-1]
-
-    def _long_piece(self, piece: bytes) -> list[int]:
-        """The same for a piece whose prefixes are too long to keep: last tokens are listed by position."""
-        last = [b""]
-        for end in range(1, len(piece) + 1):
-            tokens = ((start, piece[start:end]) for start in range(max(0, end - self.longest), end))
-            last.append(next(token for start, token in tokens if token in self.ranks and self._fits(last[start], token)))
+        last, beside, done = [-1] * (len(piece) + 1), self.beside, -1
+        for place, (size, rank) in self.finder.iter(piece.decode("latin-1")):
+            if place == done:
+                continue
+            left = last[place + 1 - size]
+            fits = size == place + 1 or beside.get((left, rank))
+            if fits or (fits is None and self._fits(left, rank)):
+                last[place + 1], done = rank, place
         ids, end = [], len(piece)
         while end:
-            ids.append(self.ranks[last[end]])
-            end -= len(last[end])
+            ids.append(last[end])
+            end -= len(self.tokens[last[end]])
         return ids[::-1]
 
-    def _fits(self, left: bytes, right: bytes) -> bool:
+    def _fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding: no merge across their border comes first.
 
         A merge across the border joins a token on the way to ``left`` with one
         on the way to ``right``, before either is merged further on its own side.
         """
-        fits = self.beside.get((left, right))
-        if fits is None:
-            if len(self.beside) >= REMEMBERED:
-                self.beside.clear()
-            never = len(self.ranks)
-            fits = self.beside[left, right] = not any(
-                (rank := self.ranks.get(a + b, never)) < until_a and rank <= until_b and rank < never
-                for a, until_a in self._edge(left, -1)
-                for b, until_b in self._edge(right, 0)
-            )
+        if len(self.beside) >= REMEMBERED:
+            self.beside.clear()
+        never = len(self.ranks)
+        fits = self.beside[left, right] = not any(
+            (rank := self.ranks.get(a + b, never)) < until_a and rank <= until_b and rank < never
+            for a, until_a in self._edge(self.tokens[left], -1)
+            for b, until_b in self._edge(self.tokens[right], 0)
+        )
         return fits
 
     def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
@@ -191,10 +182,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, text_column: str = "text", i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value)
         for rows in _slices(batches):
-            packed = [encoder.encode_packed(text or "") for text in rows.column(text_column).to_pylist()]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            ids = pa.array(np.frombuffer(b"".join(packed), np.int32))
-            yield _with_column(rows, ids_column, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids))
+            yield _with_column(rows, ids_column, encoder.encode_column(rows.column(text_column)))
 
     return docs.mapInArrow(encode, _schema_with(docs, StructField(ids_column, ArrayType(IntegerType(), False))))
 
