@@ -10,7 +10,8 @@ make on insert is made here, as expressions:
 4. ``STRING`` takes a string as is, a number as its shortest decimal text and a
    boolean as ``true``/``false``.  ``INTEGER`` takes whole numbers.
    ``TIMESTAMP`` takes epoch seconds (number or numeric text) or a UTC
-   date-time text, in years 1 to 9999.
+   date-time text, in years 1 to 9999.  ``JSON`` takes any value as text, objects
+   and arrays as compact JSON with sorted keys.
 5. Anything else rejects the row as ``bad_type``; ``unknown_field`` wins.
 
 A rejected row has all table columns NULL.
@@ -35,6 +36,8 @@ def _convert(value: Column, text: Column, kind: str) -> Column:
     kind = kind.upper()
     if kind == "STRING":
         return value_text(value, nested=False, text=text)
+    if kind == "JSON":
+        return value_text(value, text=text)
     if kind == "TIMESTAMP":
         return epoch_timestamp(value, text)
     if kind == "INTEGER":

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventpipe import schemas
-from eventpipe.operators.cells import derive_row_key, unpivot_cells
+from eventpipe.operators.cell_log import current_versions, record_versions, snapshot_versions
+from eventpipe.operators.cells import CELL_KEY, derive_row_key, unpivot_cells
 from eventpipe.operators.conform import conform_raw_rows, conform_rollup_rows
 from eventpipe.operators.deadletter import record_dead_letters_once, rollup_dead_letters
 from eventpipe.operators.decode import RECORD_ID, good_records, route_records
@@ -82,27 +83,14 @@ class IngestTables:
 
 
 def create_tables(spark: SparkSession, tables: IngestTables, cell_snapshot: DataFrame | None = None) -> None:
-    """Create missing output tables; import the store's current cells once, if given."""
+    """Create missing output tables; import the store's cell versions once, if given."""
     ensure_table(spark, tables.landing, schemas.LANDING)
     ensure_table(spark, tables.raw, schemas.RAW)
     ensure_table(spark, tables.cells, schemas.CELL_LOG)
     ensure_table(spark, tables.rollup, schemas.ROLLUP)
     ensure_table(spark, tables.dead_letters, schemas.DEAD_LETTERS)
     if cell_snapshot is not None:
-        current = cell_snapshot.groupBy("row_key", "family", "qualifier").agg(
-            F.max_by("value", F.struct("version_time", "value")).alias("value"),
-            F.max("version_time").alias("publish_time"),
-        )
-        imported = current.select(
-            "row_key",
-            "family",
-            "qualifier",
-            "value",
-            F.lit(0).alias("tier"),
-            "publish_time",
-            F.lit(None).cast("bigint").alias("source_id"),
-        )
-        append_batch(imported, tables.cells, "snapshot", 0)
+        append_batch(snapshot_versions(cell_snapshot), tables.cells, "snapshot", 0)
 
 
 def land_files(notifications: DataFrame, uploads: DataFrame, tables: IngestTables, writer: str, batch_id: int) -> bool:
@@ -111,17 +99,6 @@ def land_files(notifications: DataFrame, uploads: DataFrame, tables: IngestTable
     return append_batch(landed.select(*schemas.struct(schemas.LANDING).fieldNames()), tables.landing, writer, batch_id)
 
 
-def new_cell_versions(keyed: DataFrame) -> DataFrame:
-    """Cells of keyed records as cell-log rows (tier 1).
-
-    The log is reduced to current values when it is read, so a batch appends
-    its cell versions as they are: a projection, no shuffle.
-    """
-    return unpivot_cells(keyed).select(
-        "row_key", "family", "qualifier", "value", F.lit(1).alias("tier"), "publish_time", "source_id"
-    )
-
-
 def raw_branch(good: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted raw rows and the raw rejects (as conformed rows with ``fields`` and ``reason``)."""
     conformed = conform_raw_rows(good)
@@ -159,8 +136,13 @@ def fan_out(checked: DataFrame, tables: IngestTables, writer: str, batch_id: int
     letters = record_dead_letters_once(checked, clock)
     append_batch(letters.select(*schemas.struct(schemas.DEAD_LETTERS).fieldNames()), tables.dead_letters, writer, batch_id)
     append_batch(accepted_raw_rows(checked), tables.raw, writer, batch_id)
+    write_cells(checked, tables, writer, batch_id)
+
+
+def write_cells(checked: DataFrame, tables: IngestTables, writer: str, batch_id: int) -> None:
+    """Append the cell versions of checked records to the cell log: a projection, no shuffle."""
     keyed = checked.filter((F.col("route") == "good") & F.col("row_key").isNotNull())
-    append_batch(new_cell_versions(keyed), tables.cells, writer, batch_id)
+    append_batch(record_versions(unpivot_cells(keyed)), tables.cells, writer, batch_id)
 
 
 def write_rollup_rows(rollups: DataFrame, tables: IngestTables, writer: str, batch_id: int, clock: Column | None = None) -> None:
@@ -199,9 +181,7 @@ def stage_checked(
 
 def current_cells(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The wide-column table's current cells: the greatest version of each cell in the log."""
-    log = read_table(spark, tables.cells, schemas.CELL_LOG)
-    rank = F.struct("tier", "publish_time", "source_id", "value")
-    return log.groupBy("row_key", "family", "qualifier").agg(F.max_by("value", rank).alias("value"))
+    return current_versions(read_table(spark, tables.cells, schemas.CELL_LOG)).select(*CELL_KEY, "value")
 
 
 def output_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:

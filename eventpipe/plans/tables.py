@@ -10,6 +10,13 @@ readers never see a partial batch.  Renaming a directory is atomic on HDFS
 and local file systems; on object stores without atomic rename, use a table
 format with transactional commits instead.
 
+Stored rows are replaced by a *rewrite*: ``_rewrites/<n>`` holds new rows and the
+list of the batches that they stand for, and also appears by one rename.  Readers
+take the newest rewrite and the batches it does not cover, so they see the table
+as it was or as it is.  Covered batches stay in place, which keeps their replays
+without effect and readers that have begun unharmed; their files may be deleted
+(not their folders) once no reader is older than the rewrite.
+
 File-system calls go through Hadoop's ``FileSystem`` API, so the same code
 works for any Hadoop-compatible URI.
 """
@@ -18,6 +25,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +37,7 @@ WRITER = "writer"
 BATCH_ID = "batch_id"
 INIT_WRITER = "init"
 STAGING = "_staging"
+REWRITES = "_rewrites"
 
 
 class _FileSystem:
@@ -47,6 +56,10 @@ class _FileSystem:
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self.path(p))
 
+    def folders(self, p: str) -> list[str]:
+        """Names of the folders directly in ``p``; none if it does not exist."""
+        return [s.getPath().getName() for s in self._fs.listStatus(self.path(p)) if s.isDirectory()] if self.exists(p) else []
+
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self.path(src), self.path(dst)))
 
@@ -101,15 +114,64 @@ def append_batch(
     raise last_error
 
 
-def ensure_table(spark: SparkSession, table: str, schema: StructType | str) -> None:
-    """Create a missing table with ``schema`` by committing an empty initial batch."""
+def ensure_table(spark: SparkSession, table: str, schema: StructType | str, version: int = 0) -> None:
+    """Create a missing table with ``schema`` by committing an empty initial batch.
+
+    A higher ``version`` records further columns of a table that exists; rows stored before have nulls there.
+    """
     struct = schemas.struct(schema) if isinstance(schema, str) else schema
     empty = spark.createDataFrame([], struct)
-    append_batch(empty, table, INIT_WRITER, 0)
+    append_batch(empty, table, INIT_WRITER, version)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """What a table holds at one moment: its newest rewrite (0: none), and the batches in place with those that the rewrite covers."""
+
+    spark: SparkSession
+    table: str
+    rewrite: int
+    batches: frozenset[str]
+    covered: frozenset[str]
+
+    def rows(self, schema: StructType | str) -> DataFrame:
+        """The rows of this moment with the declared columns; a column that a file lacks is null."""
+        struct = schemas.struct(schema) if isinstance(schema, str) else schema
+        paths = [f"{self.table}/{batch}" for batch in sorted(self.batches - self.covered)]
+        if self.rewrite:
+            paths.append(f"{self.table}/{REWRITES}/{self.rewrite}/rows")
+        return self.spark.read.schema(struct).parquet(*paths)
+
+
+def snapshot(spark: SparkSession, table: str) -> Snapshot:
+    fs, table = _FileSystem(spark, table), table.rstrip("/")
+    # The rewrite is looked up before the batches: one that commits in between is simply not seen yet.
+    newest = max(map(int, fs.folders(f"{table}/{REWRITES}")), default=0)
+    covered = [r["batch"] for r in spark.read.parquet(f"{table}/{REWRITES}/{newest}/covered").collect()] if newest else []
+    writers = [name for name in fs.folders(table) if name.startswith(f"{WRITER}=")]
+    batches = [f"{writer}/{batch}" for writer in writers for batch in fs.folders(f"{table}/{writer}")]
+    return Snapshot(spark, table, newest, frozenset(batches), frozenset(covered))
+
+
+def replace_rows(df: DataFrame, of: Snapshot) -> None:
+    """Put ``df`` in the place of all rows of a snapshot; batches committed since then stay.
+
+    Fails, and changes nothing, if the table was rewritten since the snapshot was taken.
+    """
+    fs, number = _FileSystem(of.spark, of.table), of.rewrite + 1
+    staging, target = f"{of.table}/{STAGING}/rewrite-{number}-{uuid.uuid4().hex}", f"{of.table}/{REWRITES}/{number}"
+    df.write.parquet(f"{staging}/rows")
+    of.spark.createDataFrame([(batch,) for batch in sorted(of.batches)], "batch STRING").coalesce(1).write.parquet(f"{staging}/covered")
+    fs.mkdirs(f"{of.table}/{REWRITES}")
+    if fs.exists(target) or not fs.rename(staging, target):
+        fs.delete(staging)
+        raise OSError(f"{of.table} was rewritten by another job")
 
 
 def read_table(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-    """Read a table's rows (all committed batches) with its declared columns."""
+    """Read a table's rows (all committed batches, rewrites applied) with its declared columns."""
+    if _FileSystem(spark, table).exists(f"{table.rstrip('/')}/{REWRITES}"):
+        return snapshot(spark, table).rows(schema)
     struct = schemas.struct(schema) if isinstance(schema, str) else schema
     full = StructType(list(struct.fields)).add(WRITER, "string").add(BATCH_ID, "long")
     return spark.read.schema(full).parquet(table).select(*[F.col(f"`{c}`") for c in struct.fieldNames()])

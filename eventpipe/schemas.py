@@ -28,12 +28,11 @@ LANDING = (
 RAW = "event STRING, Name STRING, UUID STRING, UserUUID STRING, Timestamp TIMESTAMP"
 ROLLUP = "event STRING, total BIGINT, timestamp TIMESTAMP"
 DEAD_LETTERS = "timestamp TIMESTAMP, data STRING, stage STRING, reason STRING"
-# Cell versions of the wide-column table.  tier is 0 for cells imported from a
-# snapshot of the store and 1 for cells written by the ingest; the greatest
-# (tier, publish_time, source_id, value) is current.
+# Every version of every cell of the wide-column table, with the record that wrote it.
+# Versions imported from a snapshot of the store have the origin 'snapshot' and no record.
 CELL_LOG = (
-    "row_key STRING, family STRING, qualifier STRING, value STRING, tier INT, "
-    "publish_time TIMESTAMP, source_id BIGINT"
+    "row_key STRING, family STRING, qualifier STRING, version_time TIMESTAMP, origin STRING, "
+    "source_id BIGINT, line_number INT, value STRING"
 )
 # The current cells of the wide-column table.
 CELLS = "row_key STRING, family STRING, qualifier STRING, value STRING"
