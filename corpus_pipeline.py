@@ -1,7 +1,9 @@
 """Prepare a text corpus for training: five stages over the table of documents.
 
 Each stage takes the documents that the stage before kept.  All but the last
-return the columns of ``documents``; the last returns their token ids.
+return the columns of ``documents``; the last returns their token ids.  An
+empty table stays empty, further columns stay as they are, and rows that repeat
+an id stay or go together.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -85,6 +85,14 @@ def order_rules(sample: list[str], rules: dict[str, Rule]) -> list[str]:
     return sorted(rules, key=lambda name: (-gain[name], name))
 
 
+def _sample(docs: DataFrame, text: Column, rows: int) -> list[str]:
+    """The starts of so many distinct texts, chosen by their hashes.  Hashes are compared first, so only chosen texts are sent."""
+    hashed = docs.select(F.xxhash64(text).alias("hash"), F.substring(text, 1, 20_000).alias("text")).where("text IS NOT NULL")
+    chosen = [row["hash"] for row in hashed.select("hash").distinct().orderBy("hash").limit(rows).collect()]
+    texts = hashed.where(F.col("hash") <= (chosen[-1] if chosen else 0)).groupBy("hash").agg(F.first("text").alias("text"))
+    return [row["text"] for row in texts.orderBy("hash").collect()]
+
+
 def pass_rules(docs: DataFrame, text_column: str = "text", rules: dict[str, Rule] | None = None, sample: DataFrame | None = None, sample_rows: int = 200, result: str = "kept") -> DataFrame:
     """Add a boolean column that is true for the rows whose whole text passes every rule.
 
@@ -97,8 +105,7 @@ def pass_rules(docs: DataFrame, text_column: str = "text", rules: dict[str, Rule
     rules = RULES if rules is None else rules
     text = F.col(f"`{text_column}`")
     kept = [f for f in docs.schema if f.name != result]
-    sampled = (docs if sample is None else sample).select(F.substring(text, 1, 20_000).alias("text")).where("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(sample_rows)
-    order = order_rules([row["text"] for row in sampled.collect()], rules)
+    order = order_rules(_sample(docs if sample is None else sample, text, sample_rows), rules)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -240,6 +240,45 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     assert cleaned[3] == "first line\nsecond line" and cleaned[33] == "story 3"
 
 
+def edited_copies(draw: random.Random) -> list[str]:
+    """Ten copies of an article of twelve lines, with one line changed in each, among 290 pages with menus."""
+    article = [sentence(draw, "bb", 12) for _ in range(12)]
+    copies = [list(article) for _ in range(10)]
+    for i, copy in enumerate(copies):
+        copy[i] = sentence(draw, "bb", 12)
+    pages = [["Home", "About us", *[sentence(draw, "aa", 9) for _ in range(draw.randint(1, 8))], "All rights reserved"] for _ in range(290)]
+    return ["\n".join(lines) for lines in copies + pages]
+
+
+def test_edited_copies_keep_their_lines(spark):
+    texts = edited_copies(random.Random(6))
+    cleaned = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(documents(spark, texts)).collect()}
+    assert all(cleaned[i] == texts[i] for i in range(10))
+    assert all(cleaned[i] == "\n".join(texts[i].split("\n")[2:-1]) for i in range(10, 300))
+
+
+def boilerplate_by_hand(texts: list[str]) -> set[str]:
+    pages = [{line for line in text.split("\n") if line.strip()} for text in set(texts)]
+    counts, found = Counter(line for page in pages for line in page), set()
+    for line, n in counts.items():
+        if n >= 5 and n > 0.02 * len(pages):
+            held = [page for page in pages if line in page]
+            shares = [len(a & b) / len(a | b) for i, a in enumerate(held) for b in held[:i]]
+            if sum(shares) / len(shares) < line_dedup.COPIES_SHARE:
+                found.add(line)
+    return found
+
+
+def test_boilerplate_equals_that_of_all_pairs(spark):
+    draw = random.Random(2)
+    common = [f"line {i}" for i in range(30)]
+    texts = ["\n".join([f"own {i}", f"mine {i}"] + [line for k, line in enumerate(common) if draw.random() < 0.3 / (k + 1)]) for i in range(400)]
+    cleaned = line_dedup.drop_boilerplate(documents(spark, texts + texts[:50])).collect()
+    gone = boilerplate_by_hand(texts)
+    assert 3 < len(gone) < 25
+    assert {(r["doc_id"], r["text"]) for r in cleaned} == {(i, "\n".join(x for x in text.split("\n") if x not in gone)) for i, text in enumerate(texts + texts[:50])}
+
+
 def test_a_line_on_few_of_many_pages_is_boilerplate(spark):
     texts = [f"story {i}" + ("\nAll rights reserved" if i % 25 == 0 else "\nmy view" if i % 100 == 1 else "") for i in range(1000)]
     cleaned = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(documents(spark, texts)).collect()}
