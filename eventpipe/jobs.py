@@ -228,8 +228,13 @@ def wrap_bad_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return letter_ops.wrap_bad_payload(bad).select(*RECORD_ID, "reason", "data")
 
 
-def dead_letters(checked: DataFrame, window: str = "1 minute") -> DataFrame:
-    """Every failure of every stage for checked records, in the dead-letter layout with record ids.
+def dead_letters(records_in: DataFrame, window: str = "1 minute") -> DataFrame:
+    """Every failure of every stage for records, in the dead-letter layout with record ids."""
+    return checked_dead_letters(ingest_plan.check_records(records_in), window)
+
+
+def checked_dead_letters(checked: DataFrame, window: str = "1 minute") -> DataFrame:
+    """The same for records that are decoded and checked; they should be read from a table, as they are read twice.
 
     Record failures (decode, raw, cells) come from one pass over the records;
     rollup failures from the per-window counts.
@@ -244,7 +249,7 @@ def dead_letters(checked: DataFrame, window: str = "1 minute") -> DataFrame:
 
 
 def to_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dead_letters(staged(spark, tables_dir, "to_dead_letter")[1])
+    return checked_dead_letters(staged(spark, tables_dir, "to_dead_letter")[1])
 
 
 def merge_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,14 +281,14 @@ def _minute_counts(checked: DataFrame) -> DataFrame:
 def write_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append all dead letters of a run to a new dead-letter table; read it back."""
     tables, checked = staged(spark, tables_dir, "write_dead_letters")
-    append_batch(dead_letters(checked).select(*schemas.struct(schemas.DEAD_LETTERS).fieldNames()), tables.dead_letters, "run", 0)
+    append_batch(checked_dead_letters(checked).select(*schemas.struct(schemas.DEAD_LETTERS).fieldNames()), tables.dead_letters, "run", 0)
     return read_table(spark, tables.dead_letters, schemas.DEAD_LETTERS)
 
 
 def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw and dead-letter tables, then move the letters that fit a raw table with a Metadata column."""
     tables, checked = staged(spark, tables_dir, "replay_dead_letters")
-    append_batch(dead_letters(checked).select(*schemas.struct(schemas.DEAD_LETTERS).fieldNames()), tables.dead_letters, "run", 0)
+    append_batch(checked_dead_letters(checked).select(*schemas.struct(schemas.DEAD_LETTERS).fieldNames()), tables.dead_letters, "run", 0)
     append_batch(ingest_plan.accepted_raw_rows(checked), tables.raw, "run", 0)
     return upkeep.replay_dead_letters(spark, tables)
 

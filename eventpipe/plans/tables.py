@@ -78,6 +78,7 @@ def append_batch(
     batch_id: int,
     attempts: int = 3,
     backoff_seconds: float = 1.0,
+    file_format: str = "parquet",
 ) -> bool:
     """Append ``df`` as batch ``(writer, batch_id)`` of ``table`` unless it is already there.
 
@@ -94,7 +95,7 @@ def append_batch(
     for attempt in range(attempts):
         staging = f"{table.rstrip('/')}/{STAGING}/{writer}-{int(batch_id)}-{uuid.uuid4().hex}"
         try:
-            df.write.mode("errorifexists").parquet(staging)
+            df.write.mode("errorifexists").format(file_format).save(staging)
             fs.mkdirs(f"{table.rstrip('/')}/{WRITER}={writer}")
             if fs.rename(staging, target):
                 return True

@@ -81,12 +81,27 @@ def load_drop_folder(spark: SparkSession, folder: str, table: str, patterns: tup
     lines = read_drop_folder(spark, folder, patterns)
     lines.write.parquet(work)
     numbered = number_lines(spark.read.schema(lines.schema).parquet(work))
-    parts = F.split(_object_path(F.col("path"), folder), "/", 2)
-    names = {"bucket": _decoded(parts[0]), "object_name": _decoded(parts[1])}
-    append_batch(numbered.withColumns(names).select("bucket", "object_name", "line_number", "payload"), table, "drop_folder", batch_id)
+    named = numbered.withColumns(_names(F.col("path"), folder)).select("bucket", "object_name", "line_number", "payload")
+    append_batch(named, table, "drop_folder", batch_id)
     return read_table(spark, table, LINES)
 
 
+def stored_objects(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files of a drop folder that hold anything, as rows of the uploads table: ``bucket, object_name, generation, size, created, data``.
+
+    The generation is the time of writing in microseconds.  Only the columns that are used are read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder.rstrip('/')}/{pattern}")
+    facts = {"generation": F.unix_micros("modificationTime"), "size": F.col("length"), "created": F.col("modificationTime"), "data": F.col("content")}
+    named = files.withColumns(_names(F.col("_metadata.file_path"), folder) | facts)
+    return named.select("bucket", "object_name", "generation", "size", "created", "data")
+
+
+def _names(uri: Column, folder: str) -> dict[str, Column]:
+    parts = F.split(_object_path(uri, folder), "/", 2)
+    return {"bucket": _decoded(parts[0]), "object_name": _decoded(parts[1])}
+
+
 def _object_path(uri: Column, folder: str) -> Column:
     """The part of a file's URI below ``folder``, as a plain path."""
     scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
