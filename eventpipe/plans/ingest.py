@@ -17,7 +17,8 @@ run id again adds nothing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from eventpipe.operators.conform import conform_raw_rows, conform_rollup_rows
 from eventpipe.operators.deadletter import record_dead_letters_once, rollup_dead_letters
 from eventpipe.operators.decode import RECORD_ID, good_records, route_records
 from eventpipe.operators.rollup import count_per_window
-from eventpipe.plans.tables import append_batch, ensure_table, read_batch, read_table
+from eventpipe.plans.tables import CatalogTable, append_batch, ensure_table, read_batch, read_table
 from eventpipe.sources.files import load_uploaded_files
 from eventpipe.sources.merge import file_records, merge_sources
 from eventpipe.sources.messages import read_messages
@@ -46,32 +47,39 @@ CHECKED = (
 
 @dataclass(frozen=True)
 class IngestTables:
-    """Locations of the ingest's tables under one root folder."""
+    """The ingest's tables: folders under ``root``, but for outputs that ``named`` puts into the catalog.
+
+    The keys of ``named`` are ``raw``, ``cells``, ``rollup`` and ``dead_letters``.
+    """
 
     root: str
+    named: Mapping[str, CatalogTable] = field(default_factory=dict)
 
     def _at(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def _output(self, name: str) -> str | CatalogTable:
+        return self.named.get(name) or self._at(name)
+
     @property
     def landing(self) -> str:
         return self._at("landing")
 
     @property
-    def raw(self) -> str:
-        return self._at("raw")
+    def raw(self) -> str | CatalogTable:
+        return self._output("raw")
 
     @property
-    def cells(self) -> str:
-        return self._at("cells")
+    def cells(self) -> str | CatalogTable:
+        return self._output("cells")
 
     @property
-    def rollup(self) -> str:
-        return self._at("rollup")
+    def rollup(self) -> str | CatalogTable:
+        return self._output("rollup")
 
     @property
-    def dead_letters(self) -> str:
-        return self._at("dead_letters")
+    def dead_letters(self) -> str | CatalogTable:
+        return self._output("dead_letters")
 
     @property
     def work(self) -> str:

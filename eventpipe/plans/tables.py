@@ -17,6 +17,10 @@ as it was or as it is.  Covered batches stay in place, which keeps their replays
 without effect and readers that have begun unharmed; their files may be deleted
 (not their folders) once no reader is older than the rewrite.
 
+A :class:`CatalogTable` is known by its name instead, in any file format.  There a
+batch is a partition whose folder joins the table by one catalog operation, so
+nothing is renamed and object stores will do.  Its rows can't be rewritten.
+
 File-system calls go through Hadoop's ``FileSystem`` API, so the same code
 works for any Hadoop-compatible URI.
 """
@@ -67,13 +71,56 @@ class _FileSystem:
         self._fs.delete(self.path(p), True)
 
 
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table that the session's catalog knows by ``name``, stored in ``file_format``.
+
+    Restarts need a catalog that outlives the session.  Besides the declared columns the
+    table shows each row's ``writer`` and ``batch_id``.
+    """
+
+    name: str
+    file_format: str = "parquet"
+
+    def create(self, spark: SparkSession, schema: StructType) -> None:
+        columns = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in schema)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, {WRITER} STRING, {BATCH_ID} BIGINT) "
+            f"USING {self.file_format} PARTITIONED BY ({WRITER}, {BATCH_ID})"
+        )
+
+    def holds(self, spark: SparkSession, writer: str, batch_id: int) -> bool:
+        return not spark.sql(f"SHOW PARTITIONS {self.name} PARTITION ({_partition(writer, batch_id)})").isEmpty()
+
+    def append(self, df: DataFrame, writer: str, batch_id: int) -> bool:
+        """Write ``df`` to a folder of its own and add that as a partition; False if the batch is there already."""
+        spark = df.sparkSession
+        if self.holds(spark, writer, batch_id):
+            return False
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location'").first()
+        folder = f"{described['data_type'].rstrip('/')}/{writer}-{int(batch_id)}-{uuid.uuid4().hex}"
+        df.write.format(self.file_format).save(folder)
+        try:
+            spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({_partition(writer, batch_id)}) LOCATION '{folder}'")
+        except Exception:
+            # Another run of the same batch may have been faster; its rows count.
+            if self.holds(spark, writer, batch_id):
+                return False
+            raise
+        return True
+
+
+def _partition(writer: str, batch_id: int) -> str:
+    return f"{WRITER} = '{writer}', {BATCH_ID} = {int(batch_id)}"
+
+
 def batch_path(table: str, writer: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{WRITER}={writer}/{BATCH_ID}={int(batch_id)}"
 
 
 def append_batch(
     df: DataFrame,
-    table: str,
+    table: str | CatalogTable,
     writer: str,
     batch_id: int,
     attempts: int = 3,
@@ -84,8 +131,11 @@ def append_batch(
 
     Returns True when this call committed the batch, False when it was already
     committed.  A failed attempt is retried with a fresh staging directory; the
-    last failure is raised, so a write that keeps failing fails the job.
+    last failure is raised, so a write that keeps failing fails the job.  A
+    catalog table is tried once and keeps its own format.
     """
+    if isinstance(table, CatalogTable):
+        return table.append(df, writer, batch_id)
     spark = df.sparkSession
     fs = _FileSystem(spark, table)
     target = batch_path(table, writer, batch_id)
@@ -115,12 +165,14 @@ def append_batch(
     raise last_error
 
 
-def ensure_table(spark: SparkSession, table: str, schema: StructType | str, version: int = 0) -> None:
+def ensure_table(spark: SparkSession, table: str | CatalogTable, schema: StructType | str, version: int = 0) -> None:
     """Create a missing table with ``schema`` by committing an empty initial batch.
 
     A higher ``version`` records further columns of a table that exists; rows stored before have nulls there.
     """
     struct = schemas.struct(schema) if isinstance(schema, str) else schema
+    if isinstance(table, CatalogTable):
+        return table.create(spark, struct)
     empty = spark.createDataFrame([], struct)
     append_batch(empty, table, INIT_WRITER, version)
 
@@ -169,8 +221,11 @@ def replace_rows(df: DataFrame, of: Snapshot) -> None:
         raise OSError(f"{of.table} was rewritten by another job")
 
 
-def read_table(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+def read_table(spark: SparkSession, table: str | CatalogTable, schema: StructType | str) -> DataFrame:
     """Read a table's rows (all committed batches, rewrites applied) with its declared columns."""
+    if isinstance(table, CatalogTable):
+        names = (schemas.struct(schema) if isinstance(schema, str) else schema).fieldNames()
+        return spark.table(table.name).select(*[F.col(f"`{c}`") for c in names])
     if _FileSystem(spark, table).exists(f"{table.rstrip('/')}/{REWRITES}"):
         return snapshot(spark, table).rows(schema)
     struct = schemas.struct(schema) if isinstance(schema, str) else schema

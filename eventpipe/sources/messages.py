@@ -7,6 +7,9 @@ The log holds one row per delivery.  A message can be delivered more than once
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +35,31 @@ def read_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def message_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a message log directory of Parquet files as a stream with the declared schema."""
-    reader = spark.readStream.schema(schemas.MESSAGES)
+@dataclass(frozen=True)
+class MessageSource:
+    """Where live messages come from: any format that Spark reads as a stream, with its options.
+
+    Files hold the message columns by name.  A source with columns of its own,
+    such as a broker, gives a SQL expression for each message column instead, for example
+    ``{"payload": "CAST(value AS STRING)", "publish_time": "timestamp", ...}``.
+    """
+
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
+def message_stream(spark: SparkSession, source: MessageSource | str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read live messages as a stream; a path stands for a log folder of Parquet files."""
+    if isinstance(source, str):
+        source = MessageSource(options={"path": source})
+    reader = spark.readStream.format(source.format).options(**source.options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(log_dir).select(*schemas.struct(schemas.MESSAGES).fieldNames())
+    declared = schemas.struct(schemas.MESSAGES)
+    if not source.columns:
+        return reader.schema(declared).load().select(*declared.fieldNames())
+    return reader.load().select(*[F.expr(source.columns[c.name]).cast(c.dataType).alias(c.name) for c in declared])
 
 
 def deduplicate_message_stream(stream: DataFrame) -> DataFrame:
