@@ -103,25 +103,29 @@ def _links_between_classes(texts: DataFrame, features: DataFrame, threshold: flo
     in it, so it suffices to compare the texts outside with all members.  They
     meet a small share of the members first and ever larger ones after that:
     most have joined the main class by then and need no more comparisons, yet
-    every two texts of a bucket end up compared or in one class.
+    every two texts of a bucket that can be similar end up compared or in one
+    class.  At least one of the two is ``early`` there (see ``_rare_buckets``).
     """
     members = stored(_rare_buckets(texts, features, threshold), "buckets")
     links, met, n_texts = [], 0.0, texts.count()
     while True:
         outside = F.col("class") != F.col("main")
-        load = members.groupBy("bucket").agg((F.count_if(outside) * F.count("*")).alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
+        pairs = F.count_if(outside & F.col("early")) * F.count("*") + F.count_if(outside & ~F.col("early")) * F.count_if("early")
+        load = members.groupBy("bucket").agg(pairs.alias("pairs")).agg(F.sum("pairs")).first()[0] or 0
         if met == 1 or not load:
             return reduce(DataFrame.unionByName, links, texts.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0))
         until = min(1.0, max(met * 8, met + 4 * n_texts / load))
-        ours = members.where(outside).select("bucket", F.struct("draw", "id", "size", "place", "class").alias("x"))
+        ours = members.where(outside).select("bucket", "early", F.struct("draw", "id", "size", "place", "class").alias("x"))
         theirs = members.where((F.col("draw") >= met) & (F.col("draw") < until))
-        theirs = theirs.select("bucket", F.struct("draw", "id", "size", "place", "class").alias("y"), outside.alias("y_outside"))
+        # An early text meets all, any other only the early ones.
+        meets = F.explode(F.when(F.col("early"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("early")
+        theirs = theirs.select("bucket", meets, F.struct("draw", "id", "size", "place", "class").alias("y"), outside.alias("y_outside"))
         # Elements before a shared one are not common to both; those from there on must suffice for the threshold.
         rest = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
         possible = rest * (1 + threshold) + 1e-6 >= threshold * F.expr("x.size + y.size")
         # Two texts outside meet once, when it is the turn of the one that is drawn first.
         once = ~F.col("y_outside") | (F.struct("x.draw", "x.id") > F.struct("y.draw", "y.id"))
-        tests = ours.join(theirs, "bucket").where((F.col("x.class") != F.col("y.class")) & possible & once)
+        tests = ours.join(theirs, ["bucket", "early"]).where((F.col("x.class") != F.col("y.class")) & possible & once)
         pairs = tests.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.class").alias("class_a"), F.col("y.class").alias("class_b"))
         found = stored(_alike(stored(pairs.distinct(), "pairs"), features, threshold), "links")
         met = until
@@ -140,6 +144,9 @@ def _rare_buckets(texts: DataFrame, features: DataFrame, threshold: float) -> Da
     A text shares at least ``threshold`` of its elements with any text it is
     linked to.  With all elements in one order, rarest first, two such texts
     have one in common before that share of either begins, so no link is lost.
+    The smaller of the two shares even more of its own elements, so it is
+    ``early``: it has the common one among its first ninth (at 0.8).  A template
+    that many texts share comes later in all of them and makes no bucket.
     ``place`` is the number of elements before the shared one, ``main`` the
     bucket's most frequent class and ``draw`` a fraction that is drawn for the text.
     """
@@ -150,9 +157,11 @@ def _rare_buckets(texts: DataFrame, features: DataFrame, threshold: float) -> Da
     placed = ordered.select(*texts.columns, F.size("order").alias("common"), F.posexplode("order.element").alias("rank", "bucket"))
     # Elements that no other text has come first of all.
     placed = placed.withColumn("place", F.expr("size - common + rank")).where(F.col("place") <= F.col("size") * (1 - threshold) + 1e-6)
-    placed = stored(placed.select("bucket", *texts.columns, "place"), "placed")
-    sizes = placed.groupBy("bucket", "class").agg(F.count("*").alias("n"))
-    mains = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("most"), F.count("*").alias("classes")).where("classes > 1")
+    early = F.col("place") <= F.col("size") * (1 - 2 * threshold / (1 + threshold)) + 1e-6
+    placed = stored(placed.select("bucket", *texts.columns, "place", early.alias("early")), "placed")
+    sizes = placed.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.max("early").alias("early"))
+    most = F.max(F.struct("n", "class")).alias("most")
+    mains = sizes.groupBy("bucket").agg(most, F.count("*").alias("classes"), F.max("early").alias("early")).where("classes > 1 AND early")
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return placed.join(mains.select("bucket", F.col("most.class").alias("main")), "bucket").withColumn("draw", draw)
 

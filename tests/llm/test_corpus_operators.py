@@ -152,6 +152,15 @@ def test_a_passage_in_many_texts_links_only_near_copies(spark):
     assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i % 150 for i in range(190)}
 
 
+def test_pages_of_one_template_are_not_compared(spark):
+    draw = random.Random(6)
+    template = sentence(draw, "bb", 160)
+    texts = spark.createDataFrame([(i, template + " " + sentence(draw, "aa", 25)) for i in range(300)], "id BIGINT, text STRING")
+    features = texts.mapInArrow(near_duplicates._bag, "id BIGINT, bag ARRAY<BIGINT>")
+    sized = features.select("id", F.size("bag").alias("size"), F.col("id").alias("class"))
+    assert near_duplicates._rare_buckets(sized, features, 0.8).isEmpty()
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     draw = random.Random(3)
     texts = [(("aa", "bb")[i % 2], i % 6 == 0) for i in range(600)]
