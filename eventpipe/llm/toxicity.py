@@ -37,7 +37,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -30, 30)))
 
 
-def fit_toxicity(sample: list[tuple[str, int]], toxic_share: float, features: int = 4096, min_texts: int = 3) -> ToxicityModel:
+def fit_toxicity(sample: list[tuple[str, int]], toxic_share: float, features: int = 2048, min_texts: int = 3) -> ToxicityModel:
     """Fit on (text, 0 or 1) pairs; ``toxic_share`` is that of the rows the sample stands for.
 
     Of the n-grams that at least ``min_texts`` texts hold, the ``features``
