@@ -18,11 +18,12 @@ from eventpipe.operators import cells as cell_ops
 from eventpipe.operators import conform as conform_ops
 from eventpipe.operators import deadletter as letter_ops
 from eventpipe.operators import decode as decode_ops
+from eventpipe.operators import retention as retention_ops
 from eventpipe.operators import rollup as rollup_ops
 from eventpipe.operators import sessions as session_ops
 from eventpipe.operators.decode import RECORD_ID
 from eventpipe.plans import ingest as ingest_plan
-from eventpipe.plans import upkeep
+from eventpipe.plans import inventory, upkeep
 from eventpipe.plans.tables import append_batch, read_table, workspace
 from eventpipe.sources import files as file_src
 from eventpipe.sources import merge as merge_src
@@ -169,6 +170,15 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_ops.user_sessions(accepted)
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    accepted, _ = ingest_plan.raw_branch(good(spark, tables_dir))
+    return retention_ops.user_retention(accepted)
+
+
+def field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.field_inventory(staged(spark, tables_dir, "field_inventory")[1])
+
+
 def late_delivery_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup_ops.late_deliveries(read_input(spark, tables_dir, "messages"), "2 minutes", "1 minute")
 

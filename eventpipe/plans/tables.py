@@ -76,7 +76,8 @@ class CatalogTable:
     """A table that the session's catalog knows by ``name``, stored in ``file_format``.
 
     Restarts need a catalog that outlives the session.  Besides the declared columns the
-    table shows each row's ``writer`` and ``batch_id``.
+    table shows each row's ``writer`` and ``batch_id``.  Spark finds no ORC rows by a time with microseconds unless
+    ``spark.sql.orc.filterPushdown`` is off; the stored times are right.
     """
 
     name: str

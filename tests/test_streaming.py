@@ -5,10 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from record_helpers import at, naive
+import pytest
+
+from record_helpers import at, make_records, naive
 from eventpipe import schemas
-from eventpipe.plans.ingest import IngestTables, current_cells
-from eventpipe.plans.tables import read_table
+from eventpipe.plans.ingest import IngestTables, current_cells, fan_out, stage_checked, write_rollup_rows
+from eventpipe.plans.tables import CatalogTable, append_batch, ensure_table, read_table
+from eventpipe.sources.files import load_uploaded_files
+from eventpipe.sources.messages import MessageSource, message_stream
+from eventpipe.sources.notifications import read_notifications
 from eventpipe.streaming.ingest import StreamingIngest
 
 
@@ -32,6 +37,16 @@ def delivery(message_id, event, publish_time, received_time=None, extra=""):
     return (message_id, published, received, '{"Name":"%s","UUID":"id-%d"%s}' % (event, message_id, extra))
 
 
+def forget_newest_commit(ingest, query):
+    """Leave the checkpoint as after a stop between a table write and the commit of its micro-batch."""
+    checkpoint = f"{ingest.tables.checkpoints}/{query}/commits"
+    newest = max(int(n) for n in os.listdir(checkpoint) if n.isdigit())
+    os.remove(f"{checkpoint}/{newest}")
+    crc = f"{checkpoint}/.{newest}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
 def test_windows_close_once_and_late_rows_drop(spark, scratch):
     ingest = ingest_for(spark, scratch)
     log = f"{scratch}/messages"
@@ -79,12 +94,7 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     base = dt.datetime(2024, 1, 1)
     publish(spark, log, [delivery(i, "a", str(base + dt.timedelta(seconds=i))) for i in range(5)])
     ingest.drain(loader=False, rollups=False)
-    checkpoint = f"{ingest.tables.checkpoints}/fanout/commits"
-    newest = max(int(n) for n in os.listdir(checkpoint) if n.isdigit())
-    os.remove(f"{checkpoint}/{newest}")
-    crc = f"{checkpoint}/.{newest}.crc"
-    if os.path.exists(crc):
-        os.remove(crc)
+    forget_newest_commit(ingest, "fanout")
     ingest.drain(loader=False, rollups=False)
     assert read_table(spark, ingest.tables.raw, schemas.RAW).count() == 5
 
@@ -98,3 +108,74 @@ def test_messages_received_days_late_are_kept_once(spark, scratch):
     publish(spark, log, [delivery(2, "b", "2024-01-08 00:00:00"), first[:2] + (at("2024-01-12 00:00:00"), first[3])])
     ingest.drain(loader=False, rollups=False)
     assert sorted(r["Name"] for r in read_table(spark, ingest.tables.raw, schemas.RAW).collect()) == ["a", "b"]
+
+
+def note(message_id, name):
+    attributes = {"bucketId": "b", "objectId": name, "objectGeneration": "1", "eventType": "OBJECT_FINALIZE"}
+    return (message_id, at("2024-01-01 00:00:00"), attributes, "{}")
+
+
+def announce(spark, scratch, *notes):
+    spark.createDataFrame(list(notes), schemas.NOTIFICATIONS).write.mode("append").parquet(f"{scratch}/notifications")
+
+
+def test_files_land_once_whatever_is_redelivered_or_replayed(spark, scratch):
+    files = {"one.jsonl": b"a\nb\n", "two.jsonl": b"", "three.jsonl": b"c\r\n\r\nc"}
+    made = at("2024-01-01 00:00:00")
+    rows = [(name, "b", 1, len(data), "text/plain", None, made, bytearray(data)) for name, data in files.items()]
+    uploads = spark.createDataFrame(rows, schemas.UPLOADS)
+    ingest = StreamingIngest(spark, f"{scratch}/messages", f"{scratch}/notifications", uploads, IngestTables(f"{scratch}/out"))
+    announce(spark, scratch, note(1, "one.jsonl"), note(2, "two.jsonl"))
+    ingest.drain(raw_and_cells=False, rollups=False)
+    forget_newest_commit(ingest, "files")
+    announce(spark, scratch, note(1, "one.jsonl"), note(3, "three.jsonl"), note(4, "one.jsonl"))
+    ingest.drain(raw_and_cells=False, rollups=False)
+    notes = spark.createDataFrame([note(1, "one.jsonl"), note(2, "two.jsonl"), note(3, "three.jsonl"), note(4, "one.jsonl")], schemas.NOTIFICATIONS)
+    expected = load_uploaded_files(read_notifications(notes), uploads).select(*schemas.struct(schemas.LANDING).fieldNames())
+    landed = read_table(spark, ingest.tables.landing, schemas.LANDING)
+    assert sorted(landed.collect()) == sorted(expected.collect())
+    assert landed.count() == 7
+    announce(spark, scratch, note(5, "missing.jsonl"))
+    with pytest.raises(Exception, match="no object version matches"):
+        ingest.drain(raw_and_cells=False, rollups=False)
+
+
+def test_refused_counts_and_bad_records_of_one_run_are_both_kept(spark, scratch):
+    ingest = ingest_for(spark, scratch)
+    ingest.prepare()
+    checked = stage_checked(spark, make_records(spark, ["broken"]), ingest.tables, 0)  # made up for the test
+    refused = spark.createDataFrame([("a", -1, at("2024-01-01 00:00:59"))], schemas.ROLLUP)
+    for _ in range(2):
+        fan_out(checked, ingest.tables, "run", 0)
+        write_rollup_rows(refused, ingest.tables, "run", 0)
+    letters = read_table(spark, ingest.tables.dead_letters, schemas.DEAD_LETTERS).collect()
+    assert sorted((r["stage"], r["reason"]) for r in letters) == [("decode", "malformed_json"), ("rollup", "bad_type")]
+
+
+def test_text_source_and_named_tables(spark, scratch):
+    database = "named_" + os.path.basename(scratch).replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/database'")
+    named = {name: CatalogTable(f"{database}.{name}", "orc") for name in ("raw", "cells", "rollup", "dead_letters")}
+    text = {"path": f"{scratch}/messages", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    payload = '{"Name":"  a\\n\u00e9 ","UUID":"u", "Timestamp":1.000001}'
+    rows = [(1, at("2024-01-01 00:00:00.000001"), at("2024-01-01 00:00:01"), payload), (2, at("2024-01-01 00:00:02"), None, " bad\r\n\tline ")]
+    spark.createDataFrame(rows, schemas.MESSAGES).write.format("json").options(**text).save()
+    uploads = spark.createDataFrame([], schemas.UPLOADS)
+    ingest = StreamingIngest(spark, MessageSource("json", text), f"{scratch}/none", uploads, IngestTables(f"{scratch}/out", named))
+    for _ in range(2):
+        ingest.drain(loader=False, rollups=False)
+        forget_newest_commit(ingest, "fanout")
+    raw = spark.table(f"{database}.raw").collect()
+    assert [(r["Name"], r["UUID"], r["Timestamp"].microsecond, r["writer"]) for r in raw] == [("  a\n\u00e9 ", "u", 1, "fanout")]
+    letters = {r["reason"]: r["data"] for r in read_table(spark, named["dead_letters"], schemas.DEAD_LETTERS).collect()}
+    assert letters["malformed_json"] == '{"json":" bad\\r\\n\\tline "}'
+    cells = read_table(spark, named["cells"], schemas.CELL_LOG).collect()
+    assert [r["version_time"] for r in cells] == [naive(at("2024-01-01 00:00:00.000001"))] * 3
+    ensure_table(spark, named["raw"], schemas.RAW)
+    assert not append_batch(spark.createDataFrame([], schemas.RAW), named["raw"], "fanout", 0)
+
+
+def test_source_with_columns_of_its_own(spark):
+    columns = {"message_id": "value", "publish_time": "timestamp", "received_time": "timestamp", "payload": "CAST(value AS STRING)"}
+    stream = message_stream(spark, MessageSource("rate", {"rowsPerSecond": "1"}, columns))
+    assert [(f.name, f.dataType) for f in stream.schema] == [(f.name, f.dataType) for f in schemas.struct(schemas.MESSAGES)]
