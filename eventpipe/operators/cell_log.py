@@ -11,7 +11,7 @@ current follows from the versions alone, so arrival order and batch boundaries d
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventpipe.functions.time import window_seconds
@@ -19,10 +19,14 @@ from eventpipe.operators.cells import CELL_KEY
 
 SNAPSHOT = "snapshot"
 LOG_COLUMNS = (*CELL_KEY, "version_time", "origin", "source_id", "line_number", "value")
+# Row keys are counted in this many buckets; those of a bucket with more versions than one task should take are crowded.
+BUCKETS = 1 << 16
+TASK_VERSIONS = 1_000_000
 
 
 def _rank() -> Column:
-    return F.struct(F.col("origin") != SNAPSHOT, "version_time", "source_id", "value", "line_number", "origin")
+    """All that a version has besides its cell, in the order that decides which one is current."""
+    return F.struct((F.col("origin") != SNAPSHOT).alias("recorded"), "version_time", "source_id", "value", "line_number", "origin")
 
 
 def record_versions(cells: DataFrame) -> DataFrame:
@@ -36,29 +40,51 @@ def snapshot_versions(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumns(none).select(*LOG_COLUMNS)
 
 
-def current_versions(log: DataFrame) -> DataFrame:
-    """The current version of each cell: an aggregate that reduces a hot cell on every partition first."""
-    rest = [name for name in LOG_COLUMNS if name not in CELL_KEY]
-    newest = log.groupBy(*CELL_KEY).agg(F.max_by(F.struct(*rest), _rank()).alias("newest"))
-    return newest.select(*CELL_KEY, *[f"newest.{name}" for name in rest])
+def _by_row(log: DataFrame, task_versions: int) -> tuple[DataFrame, DataFrame | None]:
+    """The log with all versions of a row key in one partition, and the versions of crowded row keys, if any.
 
+    Cells of a record share most of their text, so they take far less room in a shuffle side by side than spread by cell.
+    """
+    bucket = F.pmod(F.xxhash64("row_key"), F.lit(BUCKETS))
+    full = log.groupBy(bucket.alias("bucket")).count().where(F.col("count") > task_versions).collect()
+    if not full:
+        return log.repartition("row_key"), None
+    crowded = bucket.isin([r["bucket"] for r in full])
+    return log.where(~crowded).repartition("row_key"), log.where(crowded)
+
+
+def _newest(log: DataFrame) -> DataFrame:
+    newest = log.groupBy(*CELL_KEY).agg(F.max(_rank()).alias("newest"))
+    return newest.select(*CELL_KEY, *[f"newest.{name}" for name in LOG_COLUMNS if name not in CELL_KEY])
+
+
+def current_versions(log: DataFrame, task_versions: int = TASK_VERSIONS) -> DataFrame:
+    """The current version of each cell; cells of crowded row keys are reduced on every partition first."""
+    rows, crowded = _by_row(log, task_versions)
+    return _newest(rows) if crowded is None else _newest(rows).unionByName(_newest(crowded))
 
-def cell_history(log: DataFrame) -> DataFrame:
+
+def cell_history(log: DataFrame, task_versions: int = TASK_VERSIONS) -> DataFrame:
     """All versions with ``is_current``, true for exactly one version of each cell.
 
-    The current versions are found by an aggregate and joined back, so the
-    versions of a hot cell are never sorted, and Spark may split them.
+    Each version is shuffled once.  For crowded row keys the current versions are found by an
+    aggregate and joined back, so the versions of a hot cell are never sorted, and Spark may split them.
     """
-    newest = current_versions(log).select(*CELL_KEY, F.struct("origin", "version_time", "source_id", "value", "line_number").alias("newest"))
-    version = F.struct("origin", "version_time", "source_id", "value", "line_number")
-    marked = log.join(newest, list(CELL_KEY)).withColumn("is_current", version.eqNullSafe(F.col("newest")))
-    return marked.select(*LOG_COLUMNS, "is_current")
+    rows, crowded = _by_row(log, task_versions)
+    newest = F.max(_rank()).over(Window.partitionBy(*CELL_KEY))
+    history = _marked(rows.withColumn("newest", newest))
+    if crowded is None:
+        return history
+    return history.unionByName(_marked(crowded.join(_newest(crowded).select(*CELL_KEY, _rank().alias("newest")), list(CELL_KEY))))
+
 
+def _marked(versions: DataFrame) -> DataFrame:
+    return versions.select(*LOG_COLUMNS, _rank().eqNullSafe(F.col("newest")).alias("is_current"))
 
-def unexpired_versions(history: DataFrame, retention: int | str = "1 day") -> DataFrame:
-    """Leave out versions that were replaced and are older than the newest version by more than ``retention``."""
-    newest = history.agg(F.unix_micros(F.max("version_time"))).first()[0]
+
+def expired(log: DataFrame, retention: int | str = "1 day") -> Column:
+    """Which versions of the log's history were replaced and are older than its newest version by more than ``retention``."""
+    newest = log.agg(F.unix_micros(F.max("version_time"))).first()[0]
     if newest is None:
-        return history
-    limit = newest - window_seconds(retention) * 1_000_000
-    return history.where(F.col("is_current") | (F.unix_micros("version_time") >= limit))
+        return F.lit(False)
+    return ~F.col("is_current") & (F.unix_micros("version_time") < newest - window_seconds(retention) * 1_000_000)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventpipe import schemas
 from eventpipe.functions.json import parse_object, resolve_fields
 from eventpipe.functions.staging import materialize
-from eventpipe.operators.cell_log import LOG_COLUMNS, cell_history, unexpired_versions
+from eventpipe.operators.cell_log import LOG_COLUMNS, cell_history, expired
 from eventpipe.operators.conform import conform
 from eventpipe.operators.deadletter import RAW
 from eventpipe.plans.ingest import IngestTables
@@ -54,9 +54,9 @@ def expire_cell_versions(spark: SparkSession, tables: IngestTables, retention: i
     """
     before = snapshot(spark, tables.cells)
     log = before.rows(schemas.CELL_LOG)
-    kept = unexpired_versions(cell_history(log), retention)
-    if kept.count() < log.count():
-        replace_rows(kept.select(*LOG_COLUMNS), before)
+    history, past = cell_history(log), expired(log, retention)
+    if not history.where(past).isEmpty():
+        replace_rows(history.where(~past).select(*LOG_COLUMNS), before)
     return cell_history(read_table(spark, tables.cells, schemas.CELL_LOG))
 
 

@@ -7,7 +7,7 @@ from record_helpers import make_records
 from pyspark.sql import functions as F
 
 from eventpipe import schemas
-from eventpipe.operators.cell_log import cell_history
+from eventpipe.operators.cell_log import cell_history, current_versions
 from eventpipe.plans import upkeep
 from eventpipe.plans.ingest import IngestTables, create_tables, current_cells, fan_out, stage_checked, write_cells
 from eventpipe.plans.tables import append_batch, ensure_table, read_table, replace_rows, snapshot
@@ -72,6 +72,15 @@ def test_expired_versions_go_for_good(spark, written):
     assert read_table(spark, tables.cells, schemas.CELL_LOG).count() > left.count()
 
 
+def test_crowded_row_keys_give_the_same_versions(spark, written):
+    log = read_table(spark, written[0].cells, schemas.CELL_LOG)
+    for view in (cell_history, current_versions):
+        plain = view(log)
+        assert rows(view(log, task_versions=0), *plain.columns) == rows(plain, *plain.columns)
+        # u1 has most versions, so only its bucket is crowded.
+        assert rows(view(log, task_versions=5), *plain.columns) == rows(plain, *plain.columns)
+
+
 def letters_of(spark, tables):
     return rows(read_table(spark, tables.dead_letters, schemas.DEAD_LETTERS), "stage", "reason", "data")
 
