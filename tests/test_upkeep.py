@@ -81,6 +81,14 @@ def test_crowded_row_keys_give_the_same_versions(spark, written):
         assert rows(view(log, task_versions=5), *plain.columns) == rows(plain, *plain.columns)
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_history_shuffles_each_version_once(spark, written):
+    assert shuffles(cell_history(read_table(spark, written[0].cells, schemas.CELL_LOG))) == 1
+
+
 def letters_of(spark, tables):
     return rows(read_table(spark, tables.dead_letters, schemas.DEAD_LETTERS), "stage", "reason", "data")
 
