@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventpipe import schemas
 from eventpipe.operators.cell_log import cell_history, current_versions
+from eventpipe.operators.cells import collect_wide_rows
 from eventpipe.plans import upkeep
 from eventpipe.plans.ingest import IngestTables, create_tables, current_cells, fan_out, stage_checked, write_cells
 from eventpipe.plans.tables import append_batch, ensure_table, read_table, replace_rows, snapshot
@@ -89,6 +90,10 @@ def test_history_shuffles_each_version_once(spark, written):
     assert shuffles(cell_history(read_table(spark, written[0].cells, schemas.CELL_LOG))) == 1
 
 
+def test_wide_rows_need_no_second_shuffle(spark, written):
+    assert shuffles(collect_wide_rows(current_cells(spark, written[0]))) == 1
+
+
 def letters_of(spark, tables):
     return rows(read_table(spark, tables.dead_letters, schemas.DEAD_LETTERS), "stage", "reason", "data")
 
