@@ -64,11 +64,11 @@ def counted_events(spark: SparkSession, tables_dir: str, client_time: bool = Fal
     return found.select(*RECORD_ID, "publish_time", "event", *["client_time"] * client_time).distinct()
 
 
-def staged(spark: SparkSession, tables_dir: str, name: str, cell_snapshot: bool = False) -> tuple[ingest_plan.IngestTables, DataFrame]:
+def staged(spark: SparkSession, tables_dir: str, name: str, cell_snapshot: bool = False, raw: bool = True) -> tuple[ingest_plan.IngestTables, DataFrame]:
     """Empty output tables in a fresh folder, and all records, decoded and checked once."""
     tables = ingest_plan.IngestTables(workspace(spark, name))
     ingest_plan.create_tables(spark, tables, read_input(spark, tables_dir, "cell_snapshot") if cell_snapshot else None)
-    return tables, ingest_plan.stage_checked(spark, records(spark, tables_dir), tables, 0)
+    return tables, ingest_plan.stage_checked(spark, records(spark, tables_dir), tables, 0, raw=raw)
 
 
 # Sources.
@@ -203,7 +203,7 @@ def current_cell_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _merged_cells(spark: SparkSession, tables_dir: str, name: str) -> ingest_plan.IngestTables:
     """Merge all new cells into a copy of the stored wide-column table; records without a row key become dead letters."""
-    tables, checked = staged(spark, tables_dir, name, cell_snapshot=True)
+    tables, checked = staged(spark, tables_dir, name, cell_snapshot=True, raw=False)
     letters = letter_ops.record_dead_letters_once(checked).where(F.col("stage") == letter_ops.CELLS)
     append_batch(letters.select(*schemas.struct(schemas.DEAD_LETTERS).fieldNames()), tables.dead_letters, "cells", 0)
     ingest_plan.write_cells(checked, tables, "cells", 0)

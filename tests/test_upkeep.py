@@ -57,6 +57,14 @@ def test_history_marks_one_version_of_each_cell(spark, written):
     assert rows(history.where("is_current"), *key, "value") == rows(current_cells(spark, tables), *key, "value")
 
 
+def test_cells_need_no_raw_columns(spark, written, tmp_path):
+    tables, checked = written
+    slim = stage_checked(spark, make_records(spark, PAYLOADS), IngestTables(str(tmp_path)), 0, raw=False)
+    assert slim.where("UUID IS NOT NULL OR Name IS NOT NULL OR raw_reason IS NOT NULL").isEmpty()
+    kept = ("source_id", "route", "event", "row_key")
+    assert rows(slim, *kept) == rows(checked, *kept)
+
+
 def test_expired_versions_go_for_good(spark, written):
     tables, checked = written
     before = rows(current_cells(spark, tables), "row_key", "family", "qualifier", "value")
