@@ -24,6 +24,12 @@ def test_append_is_once_per_batch(spark, scratch):
     assert read_table(spark, table, schemas.RAW).count() == 3
 
 
+def test_stored_rows_are_compressed_with_zstd(spark, scratch):
+    append_batch(spark.range(3), f"{scratch}/t", "job", 1)
+    files = [row["name"] for row in spark.read.parquet(f"{scratch}/t").selectExpr("_metadata.file_name AS name").distinct().collect()]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_failed_write_raises_and_leaves_no_batch(spark, scratch):
     table = f"{scratch}/t"
     ensure_table(spark, table, "x STRING")
