@@ -27,6 +27,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Entries that each of an encoder's tables holds before it starts afresh.
 REMEMBERED = 700_000
+# Words go by generations of this many: one that is not met again during the next generation is forgotten.
+REMEMBERED_WORDS = 200_000
 TEXTS_AT_A_TIME = 500
 
 
@@ -47,6 +49,7 @@ class BytePairEncoder:
         self.beside: dict[tuple[int, int], bool] = {}
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> list[int]:
         return [x for piece in self.pieces.findall(text) for x in self.encode_piece(piece.encode())]
@@ -75,12 +78,12 @@ class BytePairEncoder:
 
     def _packed_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word with a space before it, as 32-bit integers."""
-        known = self.words
-        if len(known) > REMEMBERED:
-            known.clear()
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words, self.older_words = {}, self.words
+        known, older = self.words, self.older_words
         for word in words:
             if word not in known:
-                known[word] = array("i", self.encode(" " + word)).tobytes()
+                known[word] = older[word] if word in older else array("i", self.encode(" " + word)).tobytes()
         return [known[word] for word in words]
 
     def decode(self, ids: list[int]) -> bytes:

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -97,6 +98,16 @@ def test_encoding_equals_the_tokenizer_library(spark, ranks):
     assert all(bytes(r["decoded"]).decode() == r["text"] and r["token_ids"] == library.encode_ordinary(r["text"]) for r in rows)
 
 
+def test_encoder_forgets_only_words_that_it_no_longer_meets(ranks, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED_WORDS", 10)
+    encoder = byte_pairs.BytePairEncoder(byte_pairs._encoder(ranks).ranks)
+    for i in range(40):
+        texts = [f"a often w{i}x w{i}y w{i}z"]
+        assert encoder.encode_column(pa.array(texts)).to_pylist() == [encoder.encode(texts[0])]
+        assert "often" in encoder.words
+    assert len(encoder.words) + len(encoder.older_words) <= 30
+
+
 def bag(text: str) -> Counter:
     words = re.findall(r"\w+", text.lower())
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
