@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from record_helpers import at, by_id, make_records, naive
-from eventpipe.operators.conform import conform_raw_rows, with_client_time
+from eventpipe.operators.conform import conform, conform_raw_rows, with_client_time
 from eventpipe.operators.decode import good_records, route_records
 
 JAN1 = naive(at("2024-01-01 00:00:00"))
@@ -78,3 +78,13 @@ def test_client_time_is_read_even_when_rejected(spark):
     good = good_records(route_records(make_records(spark, payloads)))
     got = by_id(with_client_time(good), "client_time")
     assert got == {0: (JAN1,), 1: (None,)}
+
+
+def test_further_text_columns_add_no_conversion(spark):
+    good = good_records(route_records(make_records(spark, ['{"Name":"n","a":1.50,"b":2}'])))
+
+    def conversions(*names):
+        fitted = conform(good, {name: "STRING" for name in names})
+        return fitted._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract")
+
+    assert conversions("Name", "a", "b") == conversions("Name")
