@@ -22,8 +22,6 @@ from eventpipe.llm.textblocks import WHITE_SPACE, TextBlock, blocks, mix, runs,
 GRAM_WORDS = 3
 # N-grams are counted in this many cells; which cell is how full only decides the order.
 CELLS = 1 << 16
-# Parts of a set whose sizes are compared before the sets themselves.
-PARTS = 32
 # Members of a bucket that all others are compared with first; each further round takes GROWTH times as many.
 FIRST_MEMBERS = 2
 GROWTH = 8
@@ -53,10 +51,10 @@ def similar_document_groups(docs: DataFrame, percent: int = 90) -> DataFrame:
     order = docs.sparkSession.sparkContext.broadcast(_cell_order(source))
     described = StructType(
         [kind, StructField("same", StringType()), StructField("size", IntegerType())]
-        + [StructField("prefix", ArrayType(LongType())), StructField("parts", ArrayType(IntegerType()))]
+        + [StructField("prefix", ArrayType(LongType())), StructField("parity", ArrayType(LongType()))]
     )
     signed = stored(source.mapInArrow(lambda batches: _describe(batches, order.value, percent), described), "sets")
-    first = F.min_by(F.struct("prefix", "parts"), "doc_id").alias("of")
+    first = F.min_by(F.struct("prefix", "parity"), "doc_id").alias("of")
     texts = signed.where("size > 0").groupBy("same", "size").agg(F.min("doc_id").alias("id"), first)
     texts = stored(texts.select("same", "id", "size", "of.*"), "texts")
     classes = connected_components(_links(source, texts, percent)).withColumnsRenamed({"node": "id", "component": "linked"})
@@ -133,16 +131,17 @@ def _enough(common: Column, sizes: Column, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, source: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) that are similar: first by the sizes of their sets' parts, then by the sets."""
+    """Those of the pairs (``a``, ``b``) that are similar: first by the parities of their sets, then by the sets."""
 
     def both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(facts.select(F.col("id").alias(side), *[F.col(name).alias(f"{name}_{side}") for name in facts.columns if name != "id"]), side)
         return pairs
 
-    most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
-    near = both(pairs, texts.select("id", "size", "parts")).where(_enough(most, F.col("size_a") + F.col("size_b"), percent))
-    near = stored(near.drop("parts_a", "parts_b"), "pairs")
+    sizes = F.col("size_a") + F.col("size_b")
+    most = ((sizes - _least_difference(F.col("parity_a"), F.col("parity_b"))) / 2).cast("int")
+    near = both(pairs, texts.select("id", "size", "parity")).where(_enough(most, sizes, percent))
+    near = stored(near.drop("parity_a", "parity_b"), "pairs")
     wanted = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     kind = source.schema["doc_id"]
     sets = source.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, StructType([StructField("id", kind.dataType), StructField("grams", ArrayType(LongType()))]))
@@ -151,6 +150,19 @@ def _verified(pairs: DataFrame, source: DataFrame, texts: DataFrame, percent: in
     return similar.select("a", "b", "group_a", "group_b")
 
 
+def _least_difference(a: Column, b: Column) -> Column:
+    """How many elements at least are in one of two sets only, from their parities.
+
+    Where the bits differ, some element is not in both.  The longer parity is folded to the length of the shorter one.
+    """
+    words, length = F.concat(a, b), F.least(F.size(a), F.size(b))
+
+    def folded(i: Column) -> Column:
+        return F.aggregate(F.sequence(i, F.size(words), length), F.lit(0).cast("long"), lambda x, j: x.bitwiseXOR(F.element_at(words, j)))
+
+    return F.aggregate(F.sequence(F.lit(1), length), F.lit(0), lambda total, i: total + F.bit_count(folded(i)))
+
+
 def _grams(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of each distinct n-gram of each text, ordered by text."""
     data = _LOWER[block.data]
@@ -202,15 +214,26 @@ def _describe(batches: Iterator[pa.RecordBatch], load: np.ndarray, percent: int)
             size = np.bincount(text, minlength=len(block))
             ends = np.concatenate([[0], np.cumsum(size)])
             same = [f"{x:016x}{y:016x}" if n else None for x, y, n in zip(_sums(grams, ends), _sums(mix(grams), ends), size)]
-            parts = np.bincount(text * PARTS + (grams >> np.uint64(40)).astype(np.int64) % PARTS, minlength=len(block) * PARTS)
             # A similar set has at least this share of the elements, so one of the others or the next is common.
             kept = size - (size * percent + 99) // 100 + (size > 0)
             order = np.lexsort((grams, load[_cell(grams)], text))
             order = order[np.arange(len(order)) - ends[text] < kept[text]]
             prefix = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(kept)]).astype(np.int32), grams[order].view(np.int64))
-            parts = pa.ListArray.from_arrays(np.arange(0, len(parts) + 1, PARTS, np.int32), parts.astype(np.int32))
             doc_id = batch.column("doc_id").slice(block.first, len(block))
-            yield pa.RecordBatch.from_arrays([doc_id, pa.array(same, pa.string()), pa.array(size, pa.int32()), prefix, parts], ["doc_id", "same", "size", "prefix", "parts"])
+            yield pa.RecordBatch.from_arrays([doc_id, pa.array(same, pa.string()), pa.array(size, pa.int32()), prefix, _parity(text, grams, size)], ["doc_id", "same", "size", "prefix", "parity"])
+
+
+def _parity(text: np.ndarray, grams: np.ndarray, size: np.ndarray) -> pa.ListArray:
+    """For each text, whether odd or even numbers of its n-grams fall into each of as many cells as it has n-grams, or up to twice as many.
+
+    The cells are bits of 64-bit words, whose number is a power of two.
+    """
+    words = np.int64(1) << np.ceil(np.log2(np.maximum(size, 64) / 64)).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(words)])
+    cell = (grams >> np.uint64(20)).astype(np.int64)
+    parity = np.zeros(ends[-1], np.uint64)
+    np.bitwise_xor.at(parity, ends[text] + (cell & (words[text] - 1)), np.uint64(1) << (grams >> np.uint64(58)))
+    return pa.ListArray.from_arrays(ends.astype(np.int32), parity.view(np.int64))
 
 
 def _sums(values: np.ndarray, ends: np.ndarray) -> list[int]:

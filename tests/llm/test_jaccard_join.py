@@ -6,7 +6,9 @@ import random
 import re
 import string
 
+from eventpipe.llm import jaccard_join
 from eventpipe.llm.jaccard_join import similar_document_groups
+from eventpipe.llm.scratch import stored
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 DOCUMENT = "doc_id BIGINT, text STRING, size STRING, gram STRING, id STRING"
@@ -57,3 +59,21 @@ def test_odd_texts(spark):
     texts = [None, "", " \t\n", "one", "ONE", "one two", "One\x0btwo", "two one", "É a b", "é a b", "É A b", "a\x1cb c d", "a b " * 9000, "b a " * 9000, "x" * 50_000]
     assert found(spark, texts) == all_pairs_groups(texts)
     assert found(spark, []) == set()
+
+
+def test_sets_of_unlike_long_texts_are_not_compared(spark, monkeypatch):
+    draw, compared = random.Random(4), []
+    # Long texts with one rare passage in common, and copies of one text with too many edits.
+    texts = [" ".join(["rare", "common", "passage", *[f"w{draw.randrange(10**6)}" for _ in range(5000)]]) for _ in range(12)]
+    original = [f"v{i}" for i in range(400)]
+    texts += [edited(draw, original, 14) for _ in range(12)]
+
+    def kept(df, name):
+        table = stored(df, name)
+        if name == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", kept)
+    assert {row[2] for row in found(spark, texts)} == set(range(24))
+    assert sum(compared) == 0
