@@ -110,6 +110,17 @@ def test_messages_received_days_late_are_kept_once(spark, scratch):
     assert sorted(r["Name"] for r in read_table(spark, ingest.tables.raw, schemas.RAW).collect()) == ["a", "b"]
 
 
+def test_rollups_shuffle_no_payloads(spark, scratch):
+    ingest = ingest_for(spark, scratch)
+    publish(spark, f"{scratch}/messages", [delivery(1, "a", "2024-01-01 00:00:00")])
+    ingest.prepare()
+    query = ingest.rollups(availableNow=True)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    # Plans are read from the bottom: decoding comes before the shuffle for redeliveries.
+    assert 0 < plan.index("StreamingDeduplicate") < plan.index("from_json")
+
+
 def note(message_id, name):
     attributes = {"bucketId": "b", "objectId": name, "objectGeneration": "1", "eventType": "OBJECT_FINALIZE"}
     return (message_id, at("2024-01-01 00:00:00"), attributes, "{}")
