@@ -122,10 +122,16 @@ def number_text(json_number: Column) -> Column:
     ``1.5E9`` or ``100.0`` and are rewritten as ``1500000000`` and ``100``, by
     moving the point within the text, so that no digit is lost at any size.
     """
+    double = json_number.contains("E") | json_number.endswith(".0")
+    # Within a lambda the rewriting adds no generated code: with it, a method grows too large for the JVM to compile.
+    return F.when(double, F.get(F.transform(F.array(json_number), _plain_double), F.lit(0))).otherwise(json_number)
+
+
+def _plain_double(printed: Column) -> Column:
     form = r"^(-?)([0-9]+)\.?([0-9]*?)0*E([+-]?[0-9]+)$"
-    sign, whole, part = (F.regexp_extract(json_number, form, i) for i in (1, 2, 3))
+    sign, whole, part = (F.regexp_extract(printed, form, i) for i in (1, 2, 3))
     digits = F.concat(whole, part)
-    point = F.length(whole) + F.regexp_extract(json_number, form, 4).try_cast("int")
+    point = F.length(whole) + F.regexp_extract(printed, form, 4).try_cast("int")
     size = F.length(digits)
     plain = (
         F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
@@ -133,9 +139,9 @@ def number_text(json_number: Column) -> Column:
         .otherwise(F.concat(F.left(digits, point), F.lit("."), F.substr(digits, point + 1)))
     )
     return (
-        F.when(json_number.rlike(form), F.concat(sign, plain))
-        .when(json_number.endswith(".0"), F.regexp_replace(json_number, r"\.0$", ""))
-        .otherwise(json_number)
+        F.when(printed.rlike(form), F.concat(sign, plain))
+        .when(printed.endswith(".0"), F.regexp_replace(printed, r"\.0$", ""))
+        .otherwise(printed)
     )
 
 

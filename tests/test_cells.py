@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from eventpipe.functions.json import number_text
@@ -138,3 +140,10 @@ def test_numbers_keep_every_digit(spark):
              "-1.5E9": "-1500000000", "1.25E1": "12.5", "100.0": "100", "7": "7", "0.5": "0.5"}
     rows = spark.createDataFrame([(k,) for k in shown], "n STRING").select("n", number_text(F.col("n")).alias("text")).collect()
     assert {r["n"]: r["text"] for r in rows} == shown
+
+
+def test_cells_come_from_compiled_code(spark, capsys):
+    unpivot_cells(keyed(spark, ['{"Name":"a","UUID":"u","Timestamp":1}'])).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM only interprets methods of 8000 bytes or more.
+    assert sizes and max(sizes) < 8000
