@@ -44,13 +44,20 @@ def _by_row(log: DataFrame, task_versions: int) -> tuple[DataFrame, DataFrame |
     """The log with all versions of a row key in one partition, and the versions of crowded row keys, if any.
 
     Cells of a record share most of their text, so they take far less room in a shuffle side by side than spread by cell.
+    There are as many partitions as keep a task's versions in memory, however long the log has grown.
     """
     bucket = F.pmod(F.xxhash64("row_key"), F.lit(BUCKETS))
-    full = log.groupBy(bucket.alias("bucket")).count().where(F.col("count") > task_versions).collect()
-    if not full:
-        return log.repartition("row_key"), None
-    crowded = bucket.isin([r["bucket"] for r in full])
-    return log.where(~crowded).repartition("row_key"), log.where(crowded)
+    sizes = log.groupBy(bucket.alias("bucket")).count()
+    full = F.collect_list(F.when(F.col("count") > task_versions, F.col("bucket")))
+    found = sizes.agg(F.sum("count").alias("versions"), full.alias("full")).first()
+    needed = -(-(found["versions"] or 0) // max(task_versions, 1))
+    # Left to itself, Spark may also merge small partitions.
+    usual = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = [needed] if needed > usual else []
+    if not found["full"]:
+        return log.repartition(*partitions, "row_key"), None
+    crowded = bucket.isin(found["full"])
+    return log.where(~crowded).repartition(*partitions, "row_key"), log.where(crowded)
 
 
 def _newest(log: DataFrame) -> DataFrame:

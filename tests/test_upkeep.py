@@ -90,6 +90,17 @@ def test_crowded_row_keys_give_the_same_versions(spark, written):
         assert rows(view(log, task_versions=5), *plain.columns) == rows(plain, *plain.columns)
 
 
+def test_a_longer_log_gets_more_tasks(spark, scratch):
+    log = spark.range(900).selectExpr(
+        "concat('row', id) AS row_key", "'events' AS family", "'Name' AS qualifier", "timestamp_seconds(id) AS version_time",
+        "'live' AS origin", "id AS source_id", "CAST(NULL AS INT) AS line_number", "'a' AS value",
+    )
+    for view in (current_versions, cell_history):
+        found = view(log, task_versions=30)
+        assert found.count() == 900
+        assert found.rdd.getNumPartitions() == 30
+
+
 def shuffles(df):
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
